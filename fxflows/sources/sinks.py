@@ -56,10 +56,26 @@ def publish(df: DataFrame, spark: SparkSession, namespace: str, name: str) -> Da
     """Create the namespace if missing, fully replace the managed table
     ``namespace.name`` and return a scan of it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{namespace}`.`{name}`")
+    location = f"{table_root(spark).rstrip('/')}/{namespace}.db/{name}"
+    (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .option("path", location)
+        .saveAsTable(f"`{namespace}`.`{name}`")
+    )
     return spark.table(f"`{namespace}`.`{name}`")
 
 
+def table_root(spark: SparkSession) -> str:
+    """Folder holding published tables: the session's warehouse directory.
+
+    Tables are written with an explicit location so that a rebuild replaces
+    a table's files even when the catalog has forgotten the table (as an
+    in-memory catalog does between sessions).
+    """
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with one header line.
 
@@ -70,6 +86,9 @@ def export_csv(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .csv(path)
