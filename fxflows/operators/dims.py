@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fxflows.config import DEFAULT
 
@@ -55,26 +56,35 @@ COUNTRY_CURRENCY = [
 ]
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small table of literal rows, built on the JVM side (no Python
+    workers are needed to read it back)."""
+    fields = StructType.fromDDL(ddl).fields
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def dim_currency(spark: SparkSession) -> DataFrame:
     """Currency dimension: code, name and whether it is pegged to the euro."""
-    return spark.createDataFrame(
-        CURRENCIES, "currency string, currency_name string, is_pegged boolean"
-    )
+    return literal_table(spark, CURRENCIES, "currency string, currency_name string, is_pegged boolean")
 
 
 def dim_country(spark: SparkSession) -> DataFrame:
     """Country dimension: label and monetary zone."""
-    return spark.createDataFrame(COUNTRIES, "country string, zone string")
+    return literal_table(spark, COUNTRIES, "country string, zone string")
 
 
 def dim_channel(spark: SparkSession) -> DataFrame:
     """Channel dimension: code and display label."""
-    return spark.createDataFrame(CHANNELS, "channel string, channel_label string")
+    return literal_table(spark, CHANNELS, "channel string, channel_label string")
 
 
 def country_currency(spark: SparkSession) -> DataFrame:
     """Receiving currency of each destination country."""
-    return spark.createDataFrame(COUNTRY_CURRENCY, "country string, currency string")
+    return literal_table(spark, COUNTRY_CURRENCY, "country string, currency string")
 
 
 def dim_date(

@@ -8,7 +8,7 @@ computed from the exact decimal amounts, then rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, FX_EXPOSED, Settings
@@ -67,9 +67,8 @@ def channel_costs(wide: DataFrame) -> DataFrame:
 def with_per_unit(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Successful rated rows with a positive net amount, each with the exact
     decimal amount ``unit`` francs net would deliver on that day."""
-    return (
-        wide.where(_success() & F.col("market_rate").isNotNull() & (F.col("net_amount") > 0))
-        .withColumn("per_unit", money.per_unit(F.col("market_rate"), settings.unit, settings.peg))
+    return _per_unit_rows(wide).withColumn(
+        "per_unit", money.per_unit(F.col("market_rate"), settings.unit, settings.peg)
     )
 
 
@@ -82,17 +81,40 @@ def received_per_unit(wide: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def _impact_measures(with_spread: bool) -> list[Column]:
-    pu = F.col("per_unit")
-    measures = [
+def _impact(grouped: GroupedData, settings: Settings, with_spread: bool) -> DataFrame:
+    """Worst, mean and best of per_unit = rate x unit / peg per group.
+
+    per_unit is linear and increasing in the rate, so its minimum, maximum
+    and mean are those of the rate scaled once per group: the rows carry only
+    the rate through the shuffle and the decimal scaling runs on one row per
+    group.  The results equal the per-row computation exactly.
+    """
+    rate = F.col("market_rate")
+    stats = grouped.agg(
         F.count(F.lit(1)).alias("transfers"),
-        money.rounded(F.min(pu), 0).alias("received_worst"),
-        money.rounded(money.exact_mean(pu), 0).alias("received_mean"),
-        money.rounded(F.max(pu), 0).alias("received_best"),
-    ]
+        F.min(rate).alias("_lo"),
+        F.max(rate).alias("_hi"),
+        F.sum(rate).alias("_sum"),
+    )
+    lo = money.per_unit(F.col("_lo"), settings.unit, settings.peg)
+    hi = money.per_unit(F.col("_hi"), settings.unit, settings.peg)
+    mean = F.try_divide(
+        F.col("_sum").cast("decimal(30,9)") * money.dec(settings.unit),
+        F.col("transfers").cast("decimal(20,0)") * money.dec(settings.peg),
+    )
+    out = stats.withColumns({
+        "received_worst": money.rounded(lo, 0),
+        "received_mean": money.rounded(mean, 0),
+        "received_best": money.rounded(hi, 0),
+    })
     if with_spread:
-        measures.append(money.rounded(money.spread_pct(F.min(pu), F.max(pu)), 1).alias("spread_pct"))
-    return measures
+        # (hi - lo) / lo on per_unit equals (rate_hi - rate_lo) / rate_lo.
+        out = out.withColumn("spread_pct", money.rounded(money.spread_pct(F.col("_lo"), F.col("_hi")), 1))
+    return out.drop("_lo", "_hi", "_sum")
+
+
+def _per_unit_rows(wide: DataFrame) -> DataFrame:
+    return wide.where(_success() & F.col("market_rate").isNotNull() & (F.col("net_amount") > 0))
 
 
 def fx_impact(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -101,29 +123,18 @@ def fx_impact(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     The mean weighs each transfer once, so busy days weigh more.
     """
-    return (
-        with_per_unit(wide, settings)
-        .groupBy("corridor_type", "dest_currency", "currency_name", "is_pegged")
-        .agg(*_impact_measures(with_spread=True))
-    )
+    grouped = _per_unit_rows(wide).groupBy("corridor_type", "dest_currency", "currency_name", "is_pegged")
+    return _impact(grouped, settings, with_spread=True)
 
 
 def fx_impact_by_weekday(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and weekday of sending (Sunday = 1)."""
-    return (
-        with_per_unit(wide, settings)
-        .groupBy("dest_currency", "day_of_week")
-        .agg(*_impact_measures(with_spread=False))
-    )
+    return _impact(_per_unit_rows(wide).groupBy("dest_currency", "day_of_week"), settings, with_spread=False)
 
 
 def fx_impact_by_month(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and calendar month, with its spread."""
-    return (
-        with_per_unit(wide, settings)
-        .groupBy("dest_currency", "year", "month")
-        .agg(*_impact_measures(with_spread=True))
-    )
+    return _impact(_per_unit_rows(wide).groupBy("dest_currency", "year", "month"), settings, with_spread=True)
 
 
 def _kpi_measures() -> list[Column]:

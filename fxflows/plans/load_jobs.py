@@ -65,7 +65,9 @@ def stream_corridor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _transfer_plan(spark, data_dir, "stream_corridor_totals")
     transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
     totals_dir = f"{job_folder(spark, 'stream_corridor_totals', data_dir)}/totals"
-    transfer_stream.corridor_totals_stream(spark, plan.raw_dir, totals_dir, plan.checkpoint_dir).awaitTermination()
+    query = transfer_stream.corridor_totals_stream(spark, plan.raw_dir, totals_dir, plan.checkpoint_dir)
+    if query is not None:
+        query.awaitTermination()
     return conform(spark.read.parquet(totals_dir), STREAM_CORRIDOR_TOTALS)
 
 

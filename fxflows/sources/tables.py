@@ -32,3 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """Scan a published mart by name."""
     return spark.table(f"{namespace}.{name}")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder exists yet (a load may not have written)."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception as err:  # the folder has not been written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True

@@ -24,6 +24,7 @@ from fxflows import schemas
 from fxflows.config import DEFAULT, Settings
 from fxflows.sources import rate_feed
 from fxflows.sources.sinks import enforce_required
+from fxflows.sources.tables import folder_exists
 
 EPOCH_COLUMN = "ingest_epoch"
 RATE_COLUMNS = ["rate_date", "base_currency", "quote_currency", "rate", "fetched_at"]
@@ -101,13 +102,24 @@ def read_appended(spark: SparkSession, raw_dir: str) -> DataFrame:
     return df.select(*RATE_COLUMNS)
 
 
+CURRENT_SCHEMA = (
+    "rate_date date, quote_currency string, base_currency string, rate decimal(18,9), fetched_at timestamp"
+)
+
+
 def current_rates_stream(spark: SparkSession, raw_dir: str, current_dir: str, checkpoint_dir: str,
-                         settings: Settings = DEFAULT) -> StreamingQuery:
+                         settings: Settings = DEFAULT) -> StreamingQuery | None:
     """Keep the latest rate per (rate_date, quote_currency) as rows arrive.
 
     Codes are upper-cased, only the base currency is kept and NULL rates are
     dropped before the choice.  Each trigger replaces the current-rate table.
+    Before anything has been loaded the table is written empty and no stream
+    is started (None is returned).
     """
+    if not folder_exists(spark, raw_dir):
+        if not folder_exists(spark, current_dir):
+            spark.createDataFrame([], CURRENT_SCHEMA).write.mode("overwrite").parquet(current_dir)
+        return None
     rows = spark.readStream.schema(f"{schemas.RAW_RATES}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
     clean = rows.where(F.col("rate").isNotNull()).select(
         "rate_date",

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxflows import schemas
 from fxflows.sources import landing
+from fxflows.sources.tables import folder_exists
 
 EPOCH_COLUMN = "ingest_epoch"
 
@@ -97,12 +98,23 @@ def read_loaded(spark: SparkSession, raw_dir: str) -> DataFrame:
     return df.select(*landing.LANDED_ROW_COLUMNS)
 
 
-def corridor_totals_stream(spark: SparkSession, raw_dir: str, totals_dir: str, checkpoint_dir: str) -> StreamingQuery:
+TOTALS_SCHEMA = "source_country string, dest_country string, transfers bigint, volume decimal(28,2)"
+
+
+def corridor_totals_stream(
+    spark: SparkSession, raw_dir: str, totals_dir: str, checkpoint_dir: str
+) -> StreamingQuery | None:
     """Running successful transfers and volume per (source, destination)
     over the appended rows, kept in the stream's state store across restarts.
 
     Each trigger replaces the totals table with the complete current totals.
+    Before anything has been loaded the totals table is written empty and no
+    stream is started (None is returned).
     """
+    if not folder_exists(spark, raw_dir):
+        if not folder_exists(spark, totals_dir):
+            spark.createDataFrame([], TOTALS_SCHEMA).write.mode("overwrite").parquet(totals_dir)
+        return None
     rows = spark.readStream.schema(f"{schemas.RAW_TRANSFERS}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
     totals = (
         rows.where(F.col("status") == "SUCCESS")
