@@ -104,3 +104,30 @@ def dim_date(
         F.quarter("date_id").alias("quarter"),
         F.year("date_id").alias("year"),
     )
+
+
+def _sql_literal(value: object) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
+def values_sql(rows: list[tuple], columns: list[str]) -> str:
+    """A literal table as a SQL VALUES query."""
+    body = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    return f"SELECT * FROM (VALUES {body}) AS t({', '.join(columns)})"
+
+
+# Reference SQL of the dimensions, built from the same literal rows.
+DIM_CURRENCY_SQL = values_sql(CURRENCIES, ["currency", "currency_name", "is_pegged"])
+DIM_COUNTRY_SQL = values_sql(COUNTRIES, ["country", "zone"])
+DIM_CHANNEL_SQL = values_sql(CHANNELS, ["channel", "channel_label"])
+DIM_DATE_SQL = f"""
+SELECT CAST(d AS DATE) AS date_id, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year
+FROM range(DATE '{DEFAULT.calendar_start.isoformat()}',
+           DATE '{DEFAULT.calendar_end.isoformat()}' + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, FX_EXPOSED, Settings
 from fxflows.functions import money
+from fxflows.operators import staging, star
 
 SUCCESS = "SUCCESS"
 
@@ -236,3 +237,129 @@ def transfers_without_rate(rated: DataFrame) -> DataFrame:
         F.count_if(unrated).alias("unrated"),
         F.count_if(unrated & weekend).alias("weekend_unrated"),
     )
+
+
+# Reference SQL of the marts (DuckDB dialect), over the star schema CTEs.
+# Means and ratios use doubles; they agree with the exact decimal figures
+# after rounding except on exact halves, which the golden tests cover.
+_SUCC = "status = 'SUCCESS'"
+_PER_UNIT_ROWS = f"""
+per_unit_rows AS (
+    SELECT *, CAST(market_rate AS DOUBLE) * 100000 / 655.957 AS per_unit
+    FROM wide_transfers
+    WHERE {_SUCC} AND market_rate IS NOT NULL AND net_amount > 0
+)"""
+
+CORRIDOR_SUMMARY_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT source_country, dest_country, dest_zone, corridor_type, dest_currency,
+       count(*) AS transfers, sum(amount) AS volume, sum(net_amount) AS net_volume, sum(fee) AS fees,
+       round(avg(CAST(amount AS DOUBLE)), 0) AS avg_amount, round(avg(fee_pct), 2) AS avg_fee_pct
+FROM wide_transfers WHERE {_SUCC}
+GROUP BY ALL
+"""
+
+CHANNEL_COSTS_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT channel, channel_label, corridor_type, dest_zone, count(*) AS transfers, sum(amount) AS volume,
+       round(avg(fee_pct), 2) AS avg_fee_pct, round(avg(CAST(fee AS DOUBLE)), 0) AS avg_fee,
+       round(avg(CAST(margin AS DOUBLE)), 0) AS avg_margin
+FROM wide_transfers WHERE {_SUCC}
+GROUP BY ALL
+"""
+
+RECEIVED_PER_UNIT_SQL = f"""
+WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
+SELECT transfer_id, date_id, dest_currency, corridor_type, per_unit FROM per_unit_rows
+"""
+
+FX_IMPACT_SQL = f"""
+WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
+SELECT corridor_type, dest_currency, currency_name, is_pegged, count(*) AS transfers,
+       round(min(per_unit), 0) AS received_worst, round(avg(per_unit), 0) AS received_mean,
+       round(max(per_unit), 0) AS received_best,
+       round((max(per_unit) - min(per_unit)) / nullif(min(per_unit), 0) * 100, 1) AS spread_pct
+FROM per_unit_rows
+GROUP BY ALL
+"""
+
+FX_IMPACT_BY_WEEKDAY_SQL = f"""
+WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
+SELECT dest_currency, day_of_week, count(*) AS transfers,
+       round(min(per_unit), 0) AS received_worst, round(avg(per_unit), 0) AS received_mean,
+       round(max(per_unit), 0) AS received_best
+FROM per_unit_rows
+GROUP BY ALL
+"""
+
+FX_IMPACT_BY_MONTH_SQL = f"""
+WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
+SELECT dest_currency, year, month, count(*) AS transfers,
+       round(min(per_unit), 0) AS received_worst, round(avg(per_unit), 0) AS received_mean,
+       round(max(per_unit), 0) AS received_best,
+       round((max(per_unit) - min(per_unit)) / nullif(min(per_unit), 0) * 100, 1) AS spread_pct
+FROM per_unit_rows
+GROUP BY ALL
+"""
+
+_KPI_SELECT = f"""
+       count(*) AS total_transfers,
+       count_if({_SUCC}) AS successful_transfers,
+       round(count_if({_SUCC}) * 100.0 / nullif(count(*), 0), 1) AS success_pct,
+       sum(amount) FILTER (WHERE {_SUCC}) AS volume,
+       sum(fee) FILTER (WHERE {_SUCC}) AS fees,
+       round(avg(fee_pct) FILTER (WHERE {_SUCC}), 2) AS avg_fee_pct"""
+_EXPOSED = f"""
+       round(CAST(sum(amount) FILTER (WHERE {_SUCC} AND corridor_type = '{FX_EXPOSED}') AS DOUBLE)
+             / nullif(CAST(sum(amount) FILTER (WHERE {_SUCC}) AS DOUBLE), 0) * 100, 1) AS exposed_volume_pct"""
+
+GLOBAL_KPIS_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT {_KPI_SELECT},
+       count(DISTINCT {{'s': source_country, 'd': dest_country}}) FILTER (
+           WHERE {_SUCC} AND source_country IS NOT NULL AND dest_country IS NOT NULL) AS corridors,
+       {_EXPOSED}
+FROM wide_transfers
+"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT year, month, {_KPI_SELECT}, {_EXPOSED}
+FROM wide_transfers
+GROUP BY year, month
+"""
+
+CORRIDOR_COUNT_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT count(*) AS corridors FROM (
+    SELECT DISTINCT source_country, dest_country FROM clean_transfers
+    WHERE {_SUCC} AND source_country IS NOT NULL AND dest_country IS NOT NULL
+)
+"""
+
+CORRIDOR_SUCCESS_RATES_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT source_country, dest_country, count(*) AS transfers,
+       count_if(status = 'SUCCESS') AS successful, count_if(status = 'FAILED') AS failed,
+       count_if(status = 'PENDING') AS pending,
+       count(*) - count_if(status = 'SUCCESS') - count_if(status = 'FAILED') - count_if(status = 'PENDING') AS other,
+       round(count_if(status = 'SUCCESS') * 100.0 / count(*), 1) AS success_pct
+FROM wide_transfers
+GROUP BY ALL
+"""
+
+DAILY_CORRIDOR_VOLUME_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT date_id, source_country, dest_country, corridor_type, count(*) AS transfers,
+       sum(amount) AS volume, sum(fee) AS fees
+FROM wide_transfers WHERE {_SUCC}
+GROUP BY ALL
+"""
+
+TRANSFERS_WITHOUT_RATE_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT dest_currency, count(*) AS transfers, count_if(market_rate IS NULL) AS unrated,
+       count_if(market_rate IS NULL AND dayofweek(transfer_date) IN (0, 6)) AS weekend_unrated
+FROM rated_transfers
+GROUP BY ALL
+"""

@@ -274,3 +274,53 @@ def quality_report(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL of the checks (DuckDB dialect).
+def _null_counts_sql(table: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL) AS null_rows FROM {table}"
+        for c in columns
+    )
+
+
+REQUIRED_FIELD_VIOLATIONS_SQL = (
+    _null_counts_sql("raw_rates", REQUIRED_RATE_FIELDS)
+    + " UNION ALL "
+    + _null_counts_sql("raw_transfers", REQUIRED_TRANSFER_FIELDS)
+)
+
+
+def _star_sql(body: str) -> str:
+    from fxflows.operators import star
+
+    return f"WITH {star.STAR_CTES} {body}"
+
+
+NULL_DEST_ZONE_SQL = _star_sql(
+    "SELECT dest_country, count(*) AS rows FROM wide_transfers WHERE dest_zone IS NULL GROUP BY 1"
+)
+
+DUPLICATE_TRANSFER_IDS_SQL = _star_sql(
+    "SELECT transfer_id, count(*) AS occurrences, count(DISTINCT status) AS statuses "
+    "FROM clean_transfers WHERE transfer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+)
+
+UNACCEPTED_STATUS_VALUES_SQL = _star_sql(
+    "SELECT status, count(*) AS rows FROM clean_transfers "
+    "WHERE status IS NOT NULL AND status NOT IN ('SUCCESS', 'FAILED', 'PENDING') GROUP BY 1"
+)
+
+ORPHAN_FACT_KEYS_SQL = _star_sql(
+    " UNION ALL ".join(
+        f"SELECT '{col}' AS relationship, {text} AS key_value, count(*) AS rows "
+        f"FROM fact_transfers f ANTI JOIN {dim} d ON f.{col} = d.{key} "
+        f"WHERE f.{col} IS NOT NULL GROUP BY 1, 2"
+        for col, dim, key, text in [
+            ("dest_currency", "dim_currency", "currency", "f.dest_currency"),
+            ("date_id", "dim_date", "date_id", "strftime(f.date_id, '%Y-%m-%d')"),
+            ("dest_country", "dim_country", "country", "f.dest_country"),
+            ("channel", "dim_channel", "channel", "f.channel"),
+        ]
+    )
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, Settings
 from fxflows.functions import money
-from fxflows.operators import dims
+from fxflows.operators import dims, staging
 from fxflows.operators.staging import clean_rates
 
 
@@ -154,3 +154,72 @@ def resample_rates(latest: DataFrame, period: str = "month") -> DataFrame:
             F.count(F.lit(1)).alias("days"),
         )
     )
+
+
+# Reference SQL of the rate analytics (DuckDB dialect).
+RATE_INDEX_SQL = f"""
+WITH {staging.STAGING_CTES},
+dim_currency AS ({dims.DIM_CURRENCY_SQL}),
+tracked AS (SELECT * FROM latest_rates WHERE quote_currency IN ('NGN', 'GHS', 'XOF')),
+firsts AS (SELECT quote_currency, min_by(rate, rate_date) AS first_rate FROM tracked GROUP BY 1)
+SELECT t.rate_date AS date_id, t.quote_currency, c.currency_name, c.is_pegged, t.rate,
+       round(CAST(t.rate * 100 AS DECIMAL(38, 9)) / f.first_rate, 2) AS index_100
+FROM tracked t JOIN firsts f USING (quote_currency)
+LEFT JOIN dim_currency c ON t.quote_currency = c.currency
+"""
+
+FIRST_QUOTES_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT quote_currency, min(rate_date) AS first_date, min_by(rate, rate_date) AS first_rate
+FROM latest_rates GROUP BY 1
+"""
+
+OBSERVED_RATE_DAYS_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT rate_date, count(DISTINCT quote_currency) AS quotes
+FROM clean_rates WHERE quote_currency <> 'XOF' GROUP BY 1
+"""
+
+RATE_GAPS_SQL = f"""
+WITH {staging.STAGING_CTES},
+spans AS (SELECT quote_currency, min(rate_date) AS lo, max(rate_date) AS hi FROM latest_rates GROUP BY 1),
+days AS (
+    SELECT quote_currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date
+    FROM spans
+)
+SELECT d.quote_currency, d.missing_date, dayofweek(d.missing_date) IN (0, 6) AS is_weekend
+FROM days d ANTI JOIN latest_rates r
+    ON r.quote_currency = d.quote_currency AND r.rate_date = d.missing_date
+"""
+
+RATE_REVISIONS_SQL = f"""
+WITH {staging.STAGING_CTES},
+revised AS (
+    SELECT rate_date, quote_currency, count(DISTINCT fetched_at) AS fetches, count(DISTINCT rate) AS rates,
+           min(rate) AS min_rate, max(rate) AS max_rate
+    FROM clean_rates WHERE base_currency = 'EUR' GROUP BY 1, 2 HAVING count(DISTINCT rate) > 1
+)
+SELECT v.*, l.rate AS kept_rate
+FROM revised v LEFT JOIN latest_rates l USING (rate_date, quote_currency)
+"""
+
+SELECT_RATES_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT rate_date, quote_currency, rate FROM latest_rates
+WHERE base_currency = 'EUR' AND quote_currency IN ('NGN', 'GHS', 'USD')
+  AND rate_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""
+
+LATEST_QUOTES_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT quote_currency, max(rate_date) AS rate_date, max_by(rate, rate_date) AS rate
+FROM latest_rates WHERE base_currency = 'EUR' AND quote_currency IN ('NGN', 'GHS', 'USD')
+GROUP BY 1
+"""
+
+RESAMPLE_RATES_SQL = f"""
+WITH {staging.STAGING_CTES}
+SELECT CAST(date_trunc('month', rate_date) AS DATE) AS month_start, quote_currency,
+       avg(CAST(rate AS DOUBLE)) AS mean_rate, count(*) AS days
+FROM latest_rates GROUP BY 1, 2
+"""

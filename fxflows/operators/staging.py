@@ -96,3 +96,37 @@ def rated_transfers(
         "left",
     )
     return joined.select(*TRANSFER_COLUMNS, "market_rate")
+
+
+# Reference SQL of the staging views, as common table expressions over the
+# raw tables (DuckDB dialect).
+STAGING_CTES = """
+clean_transfers AS (
+    SELECT transfer_id, transfer_date, transfer_time, source_country, dest_country,
+           upper(source_currency) AS source_currency, upper(dest_currency) AS dest_currency,
+           channel, amount, fee, status
+    FROM raw_transfers WHERE transfer_id IS NOT NULL
+),
+clean_rates AS (
+    SELECT rate_date, upper(base_currency) AS base_currency, upper(quote_currency) AS quote_currency,
+           rate, timezone('UTC', fetched_at) AS fetched_at
+    FROM raw_rates WHERE rate IS NOT NULL
+),
+latest_rates AS (
+    SELECT rate_date, quote_currency, base_currency, rate, fetched_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY rate_date, quote_currency
+                                     ORDER BY fetched_at DESC, rate DESC) AS rn
+        FROM clean_rates WHERE base_currency = 'EUR'
+    ) WHERE rn = 1
+),
+rated_transfers AS (
+    SELECT t.*, r.rate AS market_rate
+    FROM clean_transfers t
+    LEFT JOIN latest_rates r ON r.quote_currency = t.dest_currency AND r.rate_date = t.transfer_date
+)
+"""
+
+CLEAN_TRANSFERS_SQL = f"WITH {STAGING_CTES} SELECT * FROM clean_transfers"
+CLEAN_RATES_SQL = f"WITH {STAGING_CTES} SELECT * FROM clean_rates"
+LATEST_RATES_SQL = f"WITH {STAGING_CTES} SELECT * FROM latest_rates"
+RATED_TRANSFERS_SQL = f"WITH {STAGING_CTES} SELECT * FROM rated_transfers"

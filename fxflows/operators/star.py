@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, FX_EXPOSED, FX_FREE, Settings
 from fxflows.functions import money
-from fxflows.operators import dims
+from fxflows.operators import dims, staging
 
 FACT_COLUMNS = (
     "transfer_id string, date_id date, source_country string, dest_country string, "
@@ -109,3 +109,39 @@ def wide_transfers(
         .cast("double")
         .alias("received_amount"),
     )
+
+
+# Reference SQL of the fact and wide tables (DuckDB dialect).  Conversions use
+# doubles, which agree with the exact decimals to well within a cent.
+STAR_CTES = staging.STAGING_CTES + f""",
+dim_currency AS ({dims.DIM_CURRENCY_SQL}),
+dim_country AS ({dims.DIM_COUNTRY_SQL}),
+dim_channel AS ({dims.DIM_CHANNEL_SQL}),
+dim_date AS ({dims.DIM_DATE_SQL}),
+fact_transfers AS (
+    SELECT transfer_id, transfer_date AS date_id, source_country, dest_country, source_currency,
+           dest_currency, channel, amount, fee, market_rate, status,
+           fee - amount * 0.02 AS margin
+    FROM rated_transfers
+),
+wide_transfers AS (
+    SELECT f.transfer_id, f.date_id, d.year, d.quarter, d.month, d.day_of_week,
+           f.source_country, f.dest_country, c.zone AS dest_zone, f.dest_currency,
+           cur.currency_name, cur.is_pegged,
+           CASE WHEN cur.is_pegged THEN '{FX_FREE}' ELSE '{FX_EXPOSED}' END AS corridor_type,
+           f.channel, ch.channel_label, f.status, f.amount, f.fee, f.margin,
+           f.amount - f.fee AS net_amount,
+           CASE WHEN f.amount = 0 THEN NULL ELSE CAST(f.fee AS DOUBLE) / CAST(f.amount AS DOUBLE) * 100 END
+               AS fee_pct,
+           f.market_rate,
+           CAST(f.amount - f.fee AS DOUBLE) * CAST(f.market_rate AS DOUBLE) / 655.957 AS received_amount
+    FROM fact_transfers f
+    LEFT JOIN dim_currency cur ON f.dest_currency = cur.currency
+    LEFT JOIN dim_country c ON f.dest_country = c.country
+    LEFT JOIN dim_channel ch ON f.channel = ch.channel
+    LEFT JOIN dim_date d ON f.date_id = d.date_id
+)
+"""
+
+FACT_TRANSFERS_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_transfers"
+WIDE_TRANSFERS_SQL = f"WITH {STAR_CTES} SELECT * FROM wide_transfers"
