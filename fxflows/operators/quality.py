@@ -220,7 +220,11 @@ def quality_report(
 
     not_null("latest_rates", "quote_currency", "rate")
     not_null("clean_transfers", "transfer_id")
-    not_null("fact_transfers", "transfer_id", "date_id")
+    # The fact's checks all run over the fact joined to its dimensions, so the
+    # fact is scanned once for not-null, accepted-values and relationships.
+    flagged = _fact_lookups(tables["fact_transfers"], spark, settings)
+    for c in ("transfer_id", "date_id"):
+        emit("fact_transfers", c, "not_null", F.count_if(F.col(c).isNull()), flagged)
     not_null("dim_currency", "currency")
     not_null("dim_country", "country")
     not_null("dim_channel", "channel")
@@ -246,11 +250,15 @@ def quality_report(
     unique("fx_impact", "dest_currency")
 
     accepted("clean_transfers", "status", ACCEPTED_STATUSES)
-    accepted("fact_transfers", "status", ACCEPTED_STATUSES)
+    status = F.col("status")
+    emit(
+        "fact_transfers", "status", "accepted_values",
+        F.count_distinct(F.when(status.isNotNull() & ~status.isin(*ACCEPTED_STATUSES), status)),
+        flagged,
+    )
     accepted("wide_transfers", "corridor_type", (FX_FREE, FX_EXPOSED))
     accepted("wide_transfers", "dest_zone", ACCEPTED_ZONES)
 
-    flagged = _fact_lookups(tables["fact_transfers"], spark, settings)
     for rel in RELATIONSHIPS:
         emit("fact_transfers", rel, "relationships", F.count_if(F.col(f"_orphan_{rel}")), flagged)
 

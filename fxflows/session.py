@@ -13,9 +13,20 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "fxflows", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "fxflows",
+    master: str | None = None,
+    shuffle_partitions: int = 2000,
+    max_partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution
-    with skew-join handling, and no web UI."""
+    with skew-join handling, and no web UI.
+
+    ``shuffle_partitions`` is the initial count for the few large shuffles
+    (duplicate-id checks, deduplication of landed lines); adaptive execution
+    coalesces the small post-aggregation shuffles of the marts.  Scan splits
+    of ``max_partition_bytes`` keep tasks well inside executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +35,8 @@ def build_session(app_name: str = "fxflows", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

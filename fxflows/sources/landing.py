@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxflows.operators.joins import broadcast_if_small
+
 # Text fields of a landed transfer, in table order; transfer_time may be
 # missing or NULL, the others are required.
 TEXT_FIELDS = (
@@ -115,11 +117,18 @@ def landing_load_audit(landing: DataFrame) -> DataFrame:
     return file_verdicts(parse_lines(lines))
 
 
+# Verdicts (one short row per file) are broadcast back to the lines up to this
+# many files; beyond it the join shuffles on the file name, and adaptive skew
+# handling splits a file that holds a large share of the lines.
+VERDICT_BROADCAST_MAX_FILES = 1_000_000
+
+
 def split_by_verdict(parsed: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to load (non-blank lines of accepted files) and lines to
     quarantine (all non-blank lines of refused files, flagged)."""
     status = verdicts.select(F.col("file_name").alias("_file"), F.col("status").alias("_status"))
-    tagged = parsed.join(F.broadcast(status), parsed["file_name"] == status["_file"], "inner")
+    status = broadcast_if_small(status, VERDICT_BROADCAST_MAX_FILES)
+    tagged = parsed.join(status, parsed["file_name"] == status["_file"], "inner")
     content = tagged.where(~F.col("is_blank"))
     loaded = content.where(F.col("_status") == "accepted").select(*LANDED_ROW_COLUMNS)
     refused = content.where(F.col("_status") == "refused").select(
@@ -140,7 +149,7 @@ def redelivered_batches(landing: DataFrame, raw_transfers: DataFrame) -> DataFra
         F.count_distinct("file_name").alias("files"),
         F.count_if(F.trim(F.col("line")) != F.lit("")).alias("landed_lines"),
     )
-    ids = F.broadcast(landed.select(F.col("batch_id").alias("_batch")))
+    ids = broadcast_if_small(landed.select(F.col("batch_id").alias("_batch")), VERDICT_BROADCAST_MAX_FILES)
     in_raw = (
         raw_transfers.select("batch_id")
         .join(ids, F.col("batch_id") == F.col("_batch"), "left_semi")
