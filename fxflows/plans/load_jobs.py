@@ -10,7 +10,7 @@ from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.session import job_folder
 from fxflows.sources import landing
-from fxflows.sources.sinks import export_csv
+from fxflows.sources.sinks import export_csv, read_csv_text
 from fxflows.sources.tables import read_table
 from fxflows.streaming import transfers as transfer_stream
 
@@ -25,16 +25,6 @@ EXPORTED_TRANSFERS = (
     "dest_country string, source_currency string, dest_currency string, channel string, "
     "amount string, fee string, status string"
 )
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "multiLine": "true",
-}
 
 
 def _transfer_plan(spark: SparkSession, data_dir: str, job: str) -> transfer_stream.TransferIngest:
@@ -83,4 +73,4 @@ def export_transfers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean transfers as UTF-8 CSV with a header; read it back as text."""
     target = f"{job_folder(spark, 'export_transfers_csv', data_dir)}/transfers_csv"
     export_csv(Pipeline(spark, data_dir).clean_transfers, target)
-    return spark.read.options(**CSV_READ_OPTIONS).schema(EXPORTED_TRANSFERS).csv(target)
+    return read_csv_text(spark, target, EXPORTED_TRANSFERS)

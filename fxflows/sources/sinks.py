@@ -95,6 +95,29 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# On reading, an unquoted empty field is NULL and a quoted empty field ("")
+# comes back under this marker, then becomes the empty string again.
+_EMPTY_MARKER = "\u0000"
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "multiLine": "true",
+}
+
+
+def read_csv_text(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a CSV written by ``export_csv`` back as text columns, keeping
+    NULL and the empty string apart."""
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARKER).schema(ddl).csv(path)
+    return df.select(
+        *[F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
+
+
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each named table, one row per table."""
     counts = [

@@ -131,7 +131,7 @@ def test_invalid_envelopes(indicator_payloads):
 def test_panel_latest_values_and_calibration(spark, indicator_payloads):
     parsed = indicator_feed.parse_indicator_payloads(indicator_payloads)
     assert parsed.count() == 1 + 2 + 3 + 2
-    panel = indicators.indicator_panel(spark, parsed, datetime(2027, 1, 10))
+    panel = indicators.indicator_panel(spark, indicator_payloads, datetime(2027, 1, 10))
     keys = {(r["iso3"], r["year"]) for r in panel.collect()}
     # The earlier fetch of the received series is superseded; NER and years
     # before 2010 are out of scope; BEN 2023 has no value at all.
@@ -145,6 +145,15 @@ def test_panel_latest_values_and_calibration(spark, indicator_payloads):
     assert costs == {"SEN": (pytest.approx(0.04), 2023), "BEN": (pytest.approx(0.085), 2020)}
 
 
+def test_latest_valid_day_wins_even_when_empty(spark):
+    late_empty = spark.createDataFrame(
+        INDICATOR_PAYLOADS + [(9, "SI.RMT.COST.IB.ZS", datetime(2026, 12, 5, 9, 0), envelope([]))],
+        schemas.INDICATOR_PAYLOADS,
+    )
+    panel = indicators.indicator_panel(spark, late_empty, datetime(2027, 1, 10))
+    assert panel.where("inbound_cost_pct IS NOT NULL").count() == 0
+
+
 def test_zero_total_fails(spark):
     latest = spark.createDataFrame([("SEN", "Senegal", "received_usd", 2023, 0.0)],
                                    "iso3 string, country string, measure string, year int, value double")
@@ -182,3 +191,36 @@ def test_weighted_assignment_matches_a_brute_force_draw(spark):
                 pick = iso3
                 break
         assert got[t] == pick
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from fxflows.plans.load_jobs import EXPORTED_TRANSFERS
+    from fxflows.sources.sinks import export_csv, read_csv_text
+
+    # Made-up rows with awkward text: quotes, commas, accents, blanks, empty.
+    rows = [
+        ("q1", date(2024, 1, 2), None, 'Say "hi", ok', "Côte d'Ivoire", "XOF", "NGN ", "carte",
+         Decimal("1234567.50"), Decimal("0.00"), ""),
+        ("q2", None, "10:00:00", " Senegal ", "Mali", "XOF", "XOF", "carte", None, Decimal("5.00"), "SUCCESS"),
+    ]
+    df = spark.createDataFrame(rows, (
+        "transfer_id string, transfer_date date, transfer_time string, source_country string, "
+        "dest_country string, source_currency string, dest_currency string, channel string, "
+        "amount decimal(18,2), fee decimal(18,2), status string"))
+    target = f"{scratch}/csv_round_trip"
+    export_csv(df, target)
+    back = {r["transfer_id"]: r for r in
+            read_csv_text(spark, target, EXPORTED_TRANSFERS).collect()}
+    q1, q2 = back["q1"], back["q2"]
+    assert (q1["transfer_date"], q1["transfer_time"], q1["source_country"]) == ("2024-01-02", None, 'Say "hi", ok')
+    assert (q1["dest_country"], q1["dest_currency"], q1["amount"], q1["fee"]) == ("Côte d'Ivoire", "NGN ", "1234567.50", "0.00")
+    assert q1["status"] == ""
+    assert (q2["transfer_date"], q2["source_country"], q2["amount"]) == (None, " Senegal ", None)
+    header = spark.read.text(target).where("value LIKE 'transfer_id,%'").first()["value"]
+    assert header == ",".join(EXPORTED_TRANSFERS_COLUMNS)
+
+
+EXPORTED_TRANSFERS_COLUMNS = [
+    "transfer_id", "transfer_date", "transfer_time", "source_country", "dest_country",
+    "source_currency", "dest_currency", "channel", "amount", "fee", "status",
+]
