@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxflows.config import SAMPLE_CLOCK
-from fxflows.operators import quality
+from fxflows.operators import quality, timeliness
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 
@@ -15,6 +15,8 @@ DUPLICATE_TRANSFER_IDS = "transfer_id string, occurrences bigint, statuses bigin
 UNACCEPTED_STATUS_VALUES = "status string, rows bigint"
 ORPHAN_FACT_KEYS = "relationship string, key_value string, rows bigint"
 RATE_FRESHNESS = "newest_fetch timestamp, age_hours double, grade string"
+TRANSFER_DATE_LAG = "lag_days int, rows bigint"
+PENDING_RESOLUTION = "final_status string, resolved_ids bigint, mean_hours double, max_hours double"
 
 
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,13 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and grade of the newest rate fetch, as of the sample's clock."""
     return conform(quality.rate_freshness(Pipeline(spark, data_dir).raw_rates, SAMPLE_CLOCK), RATE_FRESHNESS)
+
+
+def transfer_date_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per lag in days between loading and sending."""
+    return conform(timeliness.transfer_date_lag(Pipeline(spark, data_dir).raw_transfers), TRANSFER_DATE_LAG)
+
+
+def pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long pending transfers take to get their final status."""
+    return conform(timeliness.pending_resolution(Pipeline(spark, data_dir).raw_transfers), PENDING_RESOLUTION)
