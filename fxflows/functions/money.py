@@ -54,7 +54,16 @@ def per_unit(rate: Column, unit: int, peg: Decimal) -> Column:
 
 def exact_mean(col: Column) -> Column:
     """Mean of the non-NULL values as a decimal quotient (NULL if none)."""
-    return F.try_divide(F.sum(col), F.count(col).cast("decimal(20,0)"))
+    return mean_of(F.sum(col), F.count(col))
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """total / count as a decimal quotient; NULL when count is 0 or NULL.
+
+    The count is taken as decimal(13,0) (up to ten trillion rows) so that the
+    quotient keeps at least 16 decimals for sums of up to 22 integer digits.
+    """
+    return F.try_divide(total, count.cast("decimal(13,0)"))
 
 
 def rounded(col: Column, digits: int) -> Column:

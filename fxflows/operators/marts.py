@@ -1,14 +1,18 @@
 """Aggregate marts over the wide transfer table.
 
-Every mart is one ``groupBy().agg()``: Spark aggregates each partition first
-and shuffles only one partial row per group and task, so a corridor holding a
-third of all transfers costs no more than any other.  Means and ratios are
-computed from the exact decimal amounts, then rounded half away from zero.
+All marts except the per-transfer view derive from one day-level rollup of
+the wide table: one row per (day, corridor, currency, channel, status) with
+additive measures (row counts, exact decimal sums, non-NULL counts, rate
+minimum and maximum).  Means are sums over counts, so every mart equals its
+direct aggregate over the transfers, exactly; yet the transfers are scanned
+once for all marts, and the scan is combined per task before its shuffle, so
+a corridor holding a third of all transfers costs one partial row per task.
+Means and ratios are exact decimals, rounded half away from zero at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, FX_EXPOSED, Settings
@@ -17,34 +21,93 @@ from fxflows.operators import staging, star
 
 SUCCESS = "SUCCESS"
 
+ROLLUP_KEYS = [
+    "date_id", "year", "month", "day_of_week", "source_country", "dest_country",
+    "dest_zone", "corridor_type", "dest_currency", "currency_name", "is_pegged",
+    "channel", "channel_label", "status",
+]
+
 
 def _success() -> Column:
     return F.col("status") == F.lit(SUCCESS)
 
 
-def _fee_ratio() -> Column:
-    return money.fee_pct(F.col("fee"), F.col("amount"))
-
-
 def successful(df: DataFrame) -> DataFrame:
     """Rows whose status is exactly 'SUCCESS' (case-sensitive)."""
     return df.where(_success())
 
 
+def transfer_rollup(wide: DataFrame) -> DataFrame:
+    """Additive measures of the wide table per day, corridor, currency,
+    channel and status (NULL is a group value).
+
+    ``fx_*`` measures cover the rows an FX figure counts: a rate is known and
+    the net amount is positive.
+    """
+    fx_row = F.col("market_rate").isNotNull() & (F.col("net_amount") > 0)
+    fx_rate = F.when(fx_row, F.col("market_rate"))
+    ratio = money.fee_pct(F.col("fee"), F.col("amount"))
+    return wide.groupBy(*ROLLUP_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("amount_sum"),
+        F.count("amount").alias("amount_n"),
+        F.sum("net_amount").alias("net_sum"),
+        F.sum("fee").alias("fee_sum"),
+        F.count("fee").alias("fee_n"),
+        F.sum("margin").alias("margin_sum"),
+        F.count("margin").alias("margin_n"),
+        F.sum(ratio).alias("fee_pct_sum"),
+        F.count(ratio).alias("fee_pct_n"),
+        F.count_if(fx_row).alias("fx_rows"),
+        F.min(fx_rate).alias("fx_rate_min"),
+        F.max(fx_rate).alias("fx_rate_max"),
+        F.sum(fx_rate).alias("fx_rate_sum"),
+    )
+
+
+def _mean(sum_col: str, n_col: str, cast: str) -> Column:
+    """Exact mean of a measure from its rolled-up sums and counts."""
+    return money.mean_of(F.sum(sum_col).cast(cast), F.sum(n_col))
+
+
+def _avg_fee_pct() -> Column:
+    return money.rounded(_mean("fee_pct_sum", "fee_pct_n", "decimal(38,16)"), 2)
+
+
+def corridor_summary_from(rollup: DataFrame) -> DataFrame:
+    """Corridor mart from the rollup."""
+    return (
+        successful(rollup)
+        .groupBy("source_country", "dest_country", "dest_zone", "corridor_type", "dest_currency")
+        .agg(
+            F.sum("rows").alias("transfers"),
+            F.sum("amount_sum").alias("volume"),
+            F.sum("net_sum").alias("net_volume"),
+            F.sum("fee_sum").alias("fees"),
+            money.rounded(_mean("amount_sum", "amount_n", "decimal(24,2)"), 0).alias("avg_amount"),
+            _avg_fee_pct().alias("avg_fee_pct"),
+        )
+    )
+
+
 def corridor_summary(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume, net volume, fees, mean amount and mean fee
     rate per (source_country, dest_country, dest_zone, corridor_type,
     dest_currency).  Rows without a rate count too."""
+    return corridor_summary_from(transfer_rollup(wide))
+
+
+def channel_costs_from(rollup: DataFrame) -> DataFrame:
+    """Channel cost mart from the rollup."""
     return (
-        successful(wide)
-        .groupBy("source_country", "dest_country", "dest_zone", "corridor_type", "dest_currency")
+        successful(rollup)
+        .groupBy("channel", "channel_label", "corridor_type", "dest_zone")
         .agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.sum("amount").alias("volume"),
-            F.sum("net_amount").alias("net_volume"),
-            F.sum("fee").alias("fees"),
-            money.rounded(money.exact_mean(F.col("amount")), 0).alias("avg_amount"),
-            money.rounded(money.exact_mean(_fee_ratio()), 2).alias("avg_fee_pct"),
+            F.sum("rows").alias("transfers"),
+            F.sum("amount_sum").alias("volume"),
+            _avg_fee_pct().alias("avg_fee_pct"),
+            money.rounded(_mean("fee_sum", "fee_n", "decimal(24,2)"), 0).alias("avg_fee"),
+            money.rounded(_mean("margin_sum", "margin_n", "decimal(28,4)"), 0).alias("avg_margin"),
         )
     )
 
@@ -52,17 +115,11 @@ def corridor_summary(wide: DataFrame) -> DataFrame:
 def channel_costs(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume, mean fee rate, mean fee and mean margin per
     (channel, channel_label, corridor_type, dest_zone)."""
-    return (
-        successful(wide)
-        .groupBy("channel", "channel_label", "corridor_type", "dest_zone")
-        .agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.sum("amount").alias("volume"),
-            money.rounded(money.exact_mean(_fee_ratio()), 2).alias("avg_fee_pct"),
-            money.rounded(money.exact_mean(F.col("fee")), 0).alias("avg_fee"),
-            money.rounded(money.exact_mean(F.col("margin")), 0).alias("avg_margin"),
-        )
-    )
+    return channel_costs_from(transfer_rollup(wide))
+
+
+def _per_unit_rows(wide: DataFrame) -> DataFrame:
+    return wide.where(_success() & F.col("market_rate").isNotNull() & (F.col("net_amount") > 0))
 
 
 def with_per_unit(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -82,20 +139,23 @@ def received_per_unit(wide: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def _impact(grouped: GroupedData, settings: Settings, with_spread: bool) -> DataFrame:
+def _impact_from(rollup: DataFrame, keys: list[str], settings: Settings, with_spread: bool) -> DataFrame:
     """Worst, mean and best of per_unit = rate x unit / peg per group.
 
     per_unit is linear and increasing in the rate, so its minimum, maximum
-    and mean are those of the rate scaled once per group: the rows carry only
-    the rate through the shuffle and the decimal scaling runs on one row per
-    group.  The results equal the per-row computation exactly.
+    and mean are those of the rate scaled once per group; the results equal
+    the per-row computation exactly.
     """
-    rate = F.col("market_rate")
-    stats = grouped.agg(
-        F.count(F.lit(1)).alias("transfers"),
-        F.min(rate).alias("_lo"),
-        F.max(rate).alias("_hi"),
-        F.sum(rate).alias("_sum"),
+    stats = (
+        successful(rollup)
+        .where(F.col("fx_rows") > 0)
+        .groupBy(*keys)
+        .agg(
+            F.sum("fx_rows").alias("transfers"),
+            F.min("fx_rate_min").alias("_lo"),
+            F.max("fx_rate_max").alias("_hi"),
+            F.sum("fx_rate_sum").alias("_sum"),
+        )
     )
     lo = money.per_unit(F.col("_lo"), settings.unit, settings.peg)
     hi = money.per_unit(F.col("_hi"), settings.unit, settings.peg)
@@ -114,8 +174,12 @@ def _impact(grouped: GroupedData, settings: Settings, with_spread: bool) -> Data
     return out.drop("_lo", "_hi", "_sum")
 
 
-def _per_unit_rows(wide: DataFrame) -> DataFrame:
-    return wide.where(_success() & F.col("market_rate").isNotNull() & (F.col("net_amount") > 0))
+IMPACT_KEYS = ["corridor_type", "dest_currency", "currency_name", "is_pegged"]
+
+
+def fx_impact_from(rollup: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """FX impact mart from the rollup."""
+    return _impact_from(rollup, IMPACT_KEYS, settings, with_spread=True)
 
 
 def fx_impact(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -124,59 +188,63 @@ def fx_impact(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     The mean weighs each transfer once, so busy days weigh more.
     """
-    grouped = _per_unit_rows(wide).groupBy("corridor_type", "dest_currency", "currency_name", "is_pegged")
-    return _impact(grouped, settings, with_spread=True)
+    return fx_impact_from(transfer_rollup(wide), settings)
 
 
 def fx_impact_by_weekday(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and weekday of sending (Sunday = 1)."""
-    return _impact(_per_unit_rows(wide).groupBy("dest_currency", "day_of_week"), settings, with_spread=False)
+    return _impact_from(transfer_rollup(wide), ["dest_currency", "day_of_week"], settings, with_spread=False)
 
 
 def fx_impact_by_month(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and calendar month, with its spread."""
-    return _impact(_per_unit_rows(wide).groupBy("dest_currency", "year", "month"), settings, with_spread=True)
+    return _impact_from(transfer_rollup(wide), ["dest_currency", "year", "month"], settings, with_spread=True)
 
 
 def _kpi_measures() -> list[Column]:
     succ = _success()
-    amount_ok = F.when(succ, F.col("amount"))
-    total = F.count(F.lit(1))
-    ok = F.count_if(succ)
-    volume = F.sum(amount_ok)
-    exposed = F.sum(F.when(succ & (F.col("corridor_type") == F.lit(FX_EXPOSED)), F.col("amount")))
+    total = F.sum("rows")
+    ok = F.sum(F.when(succ, F.col("rows")).otherwise(F.lit(0)))
+    volume = F.sum(F.when(succ, F.col("amount_sum")))
+    exposed = F.sum(F.when(succ & (F.col("corridor_type") == F.lit(FX_EXPOSED)), F.col("amount_sum")))
+    fee_pct = money.mean_of(
+        F.sum(F.when(succ, F.col("fee_pct_sum"))).cast("decimal(38,16)"),
+        F.sum(F.when(succ, F.col("fee_pct_n"))),
+    )
     return [
-        total.alias("total_transfers"),
-        ok.alias("successful_transfers"),
+        F.coalesce(total, F.lit(0)).alias("total_transfers"),
+        F.coalesce(ok, F.lit(0)).alias("successful_transfers"),
         money.rounded(money.ratio_pct(ok, total), 1).alias("success_pct"),
         volume.alias("volume"),
-        F.sum(F.when(succ, F.col("fee"))).alias("fees"),
-        money.rounded(money.exact_mean(F.when(succ, _fee_ratio())), 2).alias("avg_fee_pct"),
+        F.sum(F.when(succ, F.col("fee_sum"))).alias("fees"),
+        money.rounded(fee_pct, 2).alias("avg_fee_pct"),
         money.rounded(money.ratio_pct(exposed, volume), 1).alias("exposed_volume_pct"),
     ]
 
 
-def global_kpis(wide: DataFrame) -> DataFrame:
-    """One row of headline figures, in one pass over the wide table.
-
-    Ratios with a zero divisor, or with nothing to sum, are NULL.
-    """
+def global_kpis_from(rollup: DataFrame) -> DataFrame:
+    """KPI mart from the rollup."""
     succ = _success()
-    measures = _kpi_measures()
     corridors = F.count_distinct(
         F.when(succ, F.col("source_country")), F.when(succ, F.col("dest_country"))
     ).alias("corridors")
-    row = wide.agg(*measures, corridors)
+    row = rollup.agg(*_kpi_measures(), corridors)
     return row.select(
         "total_transfers", "successful_transfers", "success_pct", "volume", "fees",
         "avg_fee_pct", "corridors", "exposed_volume_pct",
     )
 
 
+def global_kpis(wide: DataFrame) -> DataFrame:
+    """One row of headline figures.  Ratios with a zero divisor, or with
+    nothing to sum, are NULL."""
+    return global_kpis_from(transfer_rollup(wide))
+
+
 def monthly_kpis(wide: DataFrame) -> DataFrame:
     """The headline figures per calendar (year, month) of sending; rows outside
     the calendar form the group with NULL year and month."""
-    return wide.groupBy("year", "month").agg(*_kpi_measures())
+    return transfer_rollup(wide).groupBy("year", "month").agg(*_kpi_measures())
 
 
 def corridor_count(transfers: DataFrame) -> DataFrame:
@@ -194,18 +262,19 @@ def corridor_count(transfers: DataFrame) -> DataFrame:
 def corridor_success_rates(wide: DataFrame) -> DataFrame:
     """Rows per (source_country, dest_country) by outcome, and the success rate."""
     status = F.col("status")
-    total = F.count(F.lit(1))
-    ok = F.count_if(status == "SUCCESS")
-    failed = F.count_if(status == "FAILED")
-    pending = F.count_if(status == "PENDING")
+
+    def rows_with(value: str) -> Column:
+        return F.coalesce(F.sum(F.when(status == value, F.col("rows"))), F.lit(0))
+
     return (
-        wide.groupBy("source_country", "dest_country")
+        transfer_rollup(wide)
+        .groupBy("source_country", "dest_country")
         .agg(
-            total.alias("transfers"),
-            ok.alias("successful"),
-            failed.alias("failed"),
-            pending.alias("pending"),
-            money.rounded(money.ratio_pct(ok, total), 1).alias("success_pct"),
+            F.sum("rows").alias("transfers"),
+            rows_with("SUCCESS").alias("successful"),
+            rows_with("FAILED").alias("failed"),
+            rows_with("PENDING").alias("pending"),
+            money.rounded(money.ratio_pct(rows_with("SUCCESS"), F.sum("rows")), 1).alias("success_pct"),
         )
         .withColumn(
             "other",
@@ -217,12 +286,12 @@ def corridor_success_rates(wide: DataFrame) -> DataFrame:
 def daily_corridor_volume(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume and fees per day and corridor."""
     return (
-        successful(wide)
+        successful(transfer_rollup(wide))
         .groupBy("date_id", "source_country", "dest_country", "corridor_type")
         .agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.sum("amount").alias("volume"),
-            F.sum("fee").alias("fees"),
+            F.sum("rows").alias("transfers"),
+            F.sum("amount_sum").alias("volume"),
+            F.sum("fee_sum").alias("fees"),
         )
     )
 

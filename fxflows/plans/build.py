@@ -12,7 +12,7 @@ from fxflows.operators import marts, quality, rates, star
 from fxflows.plans import jobs
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
-from fxflows.session import job_folder
+from fxflows.session import job_folder, state_root
 from fxflows.sources.sinks import publish
 from fxflows.sources.tables import read_table
 from fxflows.streaming import rates as rate_stream
@@ -32,8 +32,10 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
     """Fully replace every mart in ``namespace`` and return scans of them.
 
     Staging results are exposed as temporary views.  The fact is written
-    once, the wide table is built from the written fact, and every aggregate
-    reads the written wide table, so the joins run once; no step overwrites a
+    once and the wide table is built from the written fact, so the joins run
+    once.  The wide table is then scanned once, into a day-level rollup
+    written to the shared state folder (which also cuts the lineage), and the
+    aggregate marts are computed from that small table.  No step overwrites a
     table it reads.
     """
     spark, settings = pipeline.spark, pipeline.settings
@@ -59,10 +61,13 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
         ),
         star.WIDE_COLUMNS,
     )
-    put("corridor_summary", marts.corridor_summary(wide), jobs.CORRIDOR_SUMMARY)
-    put("channel_costs", marts.channel_costs(wide), jobs.CHANNEL_COSTS)
-    put("fx_impact", marts.fx_impact(wide, settings), jobs.FX_IMPACT)
-    put("global_kpis", marts.global_kpis(wide), jobs.GLOBAL_KPIS)
+    rollup_path = f"{state_root(spark)}/marts/{namespace}/transfer_rollup"
+    marts.transfer_rollup(wide).write.mode("overwrite").parquet(rollup_path)
+    rollup = spark.read.parquet(rollup_path)
+    put("corridor_summary", marts.corridor_summary_from(rollup), jobs.CORRIDOR_SUMMARY)
+    put("channel_costs", marts.channel_costs_from(rollup), jobs.CHANNEL_COSTS)
+    put("fx_impact", marts.fx_impact_from(rollup, settings), jobs.FX_IMPACT)
+    put("global_kpis", marts.global_kpis_from(rollup), jobs.GLOBAL_KPIS)
     put("rate_index", rates.rate_index(pipeline.latest_rates, spark, settings, out["dim_currency"]), jobs.RATE_INDEX)
     return out
 
