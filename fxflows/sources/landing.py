@@ -31,6 +31,11 @@ LANDED_ROW_COLUMNS = [
 ]
 
 
+def is_blank(line: Column) -> Column:
+    """Empty or white space only (spaces, tabs, carriage returns...)."""
+    return line.rlike(r"^\s*$")
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -51,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ignored.
     """
     v = F.try_parse_json(F.col("line"))
-    blank = F.trim(F.col("line")) == F.lit("")
+    blank = is_blank(F.col("line"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     checks: list[Column] = [is_object]
     for name in TEXT_FIELDS:
@@ -147,7 +152,7 @@ def redelivered_batches(landing: DataFrame, raw_transfers: DataFrame) -> DataFra
     lines = landing.dropDuplicates(["file_name", "line_no"])
     landed = lines.groupBy("batch_id").agg(
         F.count_distinct("file_name").alias("files"),
-        F.count_if(F.trim(F.col("line")) != F.lit("")).alias("landed_lines"),
+        F.count_if(~is_blank(F.col("line"))).alias("landed_lines"),
     )
     ids = broadcast_if_small(landed.select(F.col("batch_id").alias("_batch")), VERDICT_BROADCAST_MAX_FILES)
     in_raw = (

@@ -39,7 +39,8 @@ class RateIngest:
     refused_dir: str
     checkpoint_dir: str
     landing_glob: str | None = None
-    max_files_per_trigger: int | None = None
+    # Bounds each micro-batch (and the per-file verdicts it broadcasts).
+    max_files_per_trigger: int | None = 64
 
 
 def response_rows(responses: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:

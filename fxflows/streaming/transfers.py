@@ -38,7 +38,8 @@ class TransferIngest:
     quarantine_dir: str
     checkpoint_dir: str
     landing_glob: str | None = None
-    max_files_per_trigger: int | None = None
+    # Bounds each micro-batch (and the per-file verdicts it broadcasts).
+    max_files_per_trigger: int | None = 64
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, glob: str | None = None,

@@ -26,7 +26,7 @@ def record(tid="a1", **over):
 
 # Made-up landed files, one per verdict case.
 FILES = {
-    "good.json": [record("g1"), record("g2", amount=2500.0, note="x" * 3000), "", "   ",
+    "good.json": [record("g1"), record("g2", amount=2500.0, note="x" * 3000), "", "   ", "\t\r",
                   record("g3", transfer_time=None), record("g4", dest_country="Côte d'Ivoire")],
     "truncated.json": [record("b1"), record("b2")[:-9]],
     "text_amount.json": [record("b3", amount="12 500")],
@@ -95,3 +95,16 @@ def test_stream_loads_each_file_once_across_a_restart(spark, scratch):
     totals = {(r["source_country"], r["dest_country"]): r for r in spark.read.parquet(totals_dir).collect()}
     assert totals[("Mali", "Senegal")]["transfers"] == 4
     assert totals[("Mali", "Côte d'Ivoire")]["transfers"] == 1
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, small_dir):
+    from fxflows.plans import build
+
+    first = sorted(tuple(r) for r in build.daily_refresh(spark, small_dir).collect())
+    kpis = spark.table("fxflows.global_kpis").first()
+    again = sorted(tuple(r) for r in build.daily_refresh(spark, small_dir).collect())
+    assert first == again
+    assert spark.table("fxflows.global_kpis").first() == kpis
+    # The landed January 2027 transfers found rates in the appended responses.
+    jan = spark.table("fxflows.wide_transfers").where("date_id >= '2027-01-01' AND market_rate IS NOT NULL")
+    assert jan.count() > 0
