@@ -37,17 +37,19 @@ def successful(df: DataFrame) -> DataFrame:
     return df.where(_success())
 
 
-def transfer_rollup(wide: DataFrame) -> DataFrame:
-    """Additive measures of the wide table per day, corridor, currency,
-    channel and status (NULL is a group value).
-
-    ``fx_*`` measures cover the rows an FX figure counts: a rate is known and
-    the net amount is positive.
+def transfer_rollup(wide: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame:
+    """Additive measures of the wide table per ``keys`` (by default day,
+    corridor, currency, channel and status; NULL is a group value).
+
+    A single mart rolls up on just the keys it reports (plus status), and
+    Catalyst drops the measures it does not read, so it costs one pass and one
+    small aggregate.  ``fx_*`` measures cover the rows an FX figure counts: a
+    rate is known and the net amount is positive.
     """
     fx_row = F.col("market_rate").isNotNull() & (F.col("net_amount") > 0)
     fx_rate = F.when(fx_row, F.col("market_rate"))
     ratio = money.fee_pct(F.col("fee"), F.col("amount"))
-    return wide.groupBy(*ROLLUP_KEYS).agg(
+    return wide.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("amount").alias("amount_sum"),
         F.count("amount").alias("amount_n"),
@@ -94,7 +96,8 @@ def corridor_summary(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume, net volume, fees, mean amount and mean fee
     rate per (source_country, dest_country, dest_zone, corridor_type,
     dest_currency).  Rows without a rate count too."""
-    return corridor_summary_from(transfer_rollup(wide))
+    keys = ["source_country", "dest_country", "dest_zone", "corridor_type", "dest_currency", "status"]
+    return corridor_summary_from(transfer_rollup(successful(wide), keys))
 
 
 def channel_costs_from(rollup: DataFrame) -> DataFrame:
@@ -115,7 +118,8 @@ def channel_costs_from(rollup: DataFrame) -> DataFrame:
 def channel_costs(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume, mean fee rate, mean fee and mean margin per
     (channel, channel_label, corridor_type, dest_zone)."""
-    return channel_costs_from(transfer_rollup(wide))
+    keys = ["channel", "channel_label", "corridor_type", "dest_zone", "status"]
+    return channel_costs_from(transfer_rollup(successful(wide), keys))
 
 
 def _per_unit_rows(wide: DataFrame) -> DataFrame:
@@ -188,17 +192,19 @@ def fx_impact(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     The mean weighs each transfer once, so busy days weigh more.
     """
-    return fx_impact_from(transfer_rollup(wide), settings)
+    return fx_impact_from(transfer_rollup(successful(wide), [*IMPACT_KEYS, "status"]), settings)
 
 
 def fx_impact_by_weekday(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and weekday of sending (Sunday = 1)."""
-    return _impact_from(transfer_rollup(wide), ["dest_currency", "day_of_week"], settings, with_spread=False)
+    keys = ["dest_currency", "day_of_week"]
+    return _impact_from(transfer_rollup(successful(wide), [*keys, "status"]), keys, settings, with_spread=False)
 
 
 def fx_impact_by_month(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """FX impact per receiving currency and calendar month, with its spread."""
-    return _impact_from(transfer_rollup(wide), ["dest_currency", "year", "month"], settings, with_spread=True)
+    keys = ["dest_currency", "year", "month"]
+    return _impact_from(transfer_rollup(successful(wide), [*keys, "status"]), keys, settings, with_spread=True)
 
 
 def _kpi_measures() -> list[Column]:
@@ -238,13 +244,14 @@ def global_kpis_from(rollup: DataFrame) -> DataFrame:
 def global_kpis(wide: DataFrame) -> DataFrame:
     """One row of headline figures.  Ratios with a zero divisor, or with
     nothing to sum, are NULL."""
-    return global_kpis_from(transfer_rollup(wide))
+    return global_kpis_from(transfer_rollup(wide, ["source_country", "dest_country", "corridor_type", "status"]))
 
 
 def monthly_kpis(wide: DataFrame) -> DataFrame:
     """The headline figures per calendar (year, month) of sending; rows outside
     the calendar form the group with NULL year and month."""
-    return transfer_rollup(wide).groupBy("year", "month").agg(*_kpi_measures())
+    keys = ["year", "month", "corridor_type", "status"]
+    return transfer_rollup(wide, keys).groupBy("year", "month").agg(*_kpi_measures())
 
 
 def corridor_count(transfers: DataFrame) -> DataFrame:
@@ -267,7 +274,7 @@ def corridor_success_rates(wide: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(status == value, F.col("rows"))), F.lit(0))
 
     return (
-        transfer_rollup(wide)
+        transfer_rollup(wide, ["source_country", "dest_country", "status"])
         .groupBy("source_country", "dest_country")
         .agg(
             F.sum("rows").alias("transfers"),
@@ -286,7 +293,7 @@ def corridor_success_rates(wide: DataFrame) -> DataFrame:
 def daily_corridor_volume(wide: DataFrame) -> DataFrame:
     """Successful transfers, volume and fees per day and corridor."""
     return (
-        successful(transfer_rollup(wide))
+        transfer_rollup(successful(wide), ["date_id", "source_country", "dest_country", "corridor_type", "status"])
         .groupBy("date_id", "source_country", "dest_country", "corridor_type")
         .agg(
             F.sum("rows").alias("transfers"),

@@ -61,6 +61,18 @@ FX_DISPLAY = [
 ]
 
 
+def report_view(
+    mart: DataFrame,
+    columns: list[tuple[str, str, str]],
+    where: Column | None = None,
+) -> DataFrame:
+    """Slice a mart as a report shows it: optional row filter, then the chosen
+    (report name, source column, display label) columns; each label is kept
+    as column metadata."""
+    rows = mart.where(where) if where is not None else mart
+    return rows.select(*[F.col(src).alias(name, metadata={"label": label}) for name, src, label in columns])
+
+
 def fx_impact_display(impact: DataFrame) -> DataFrame:
     """The FX mart as shown: chosen columns under report names, each carrying
     its display label as column metadata, widest spread first."""
@@ -72,9 +84,7 @@ def fx_impact_display(impact: DataFrame) -> DataFrame:
         part = impact[c].eqNullSafe(ranked[f"_r_{c}"])
         cond = part if cond is None else cond & part
     joined = impact.join(ranked, cond, "inner")
-    return joined.select(
-        *[F.col(src).alias(name, metadata={"label": label}) for name, src, label in FX_DISPLAY]
-    ).orderBy("rang")
+    return report_view(joined, FX_DISPLAY).orderBy("rang")
 
 
 def destination_volume(corridors: DataFrame) -> DataFrame:

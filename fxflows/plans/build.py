@@ -14,7 +14,7 @@ from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.session import job_folder, state_root
 from fxflows.sources.sinks import publish
-from fxflows.sources.tables import read_table
+from fxflows.sources.tables import read_table, register_views
 from fxflows.streaming import rates as rate_stream
 from fxflows.streaming import transfers as transfer_stream
 
@@ -39,9 +39,11 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
     table it reads.
     """
     spark, settings = pipeline.spark, pipeline.settings
-    pipeline.clean_transfers.createOrReplaceTempView("clean_transfers")
-    pipeline.latest_rates.createOrReplaceTempView("latest_rates")
-    pipeline.rated_transfers.createOrReplaceTempView("rated_transfers")
+    register_views({
+        "clean_transfers": pipeline.clean_transfers,
+        "latest_rates": pipeline.latest_rates,
+        "rated_transfers": pipeline.rated_transfers,
+    })
 
     out: dict[str, DataFrame] = {}
 
