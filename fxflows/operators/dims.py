@@ -131,3 +131,28 @@ SELECT CAST(d AS DATE) AS date_id, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_w
 FROM range(DATE '{DEFAULT.calendar_start.isoformat()}',
            DATE '{DEFAULT.calendar_end.isoformat()}' + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)
 """
+
+
+def with_usage(dim: DataFrame, key: str, transfers: DataFrame, column: str) -> DataFrame:
+    """The dimension with ``transfers``: how many transfers carry each key in
+    ``column`` (0 when none).  Transfer keys are counted per task before the
+    shuffle, so only one row per key and task moves."""
+    counts = transfers.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = dim.join(counts, dim[key] == counts["_key"], "left")
+    return joined.select(*dim.columns, F.coalesce(F.col("_n"), F.lit(0)).alias("transfers"))
+
+
+def _usage_sql(dim_sql: str, key: str, column: str) -> str:
+    return (
+        f"WITH d AS ({dim_sql}), t AS (SELECT upper(dest_currency) AS dest_currency, dest_country, channel, "
+        f"transfer_date FROM raw_transfers WHERE transfer_id IS NOT NULL), "
+        f"u AS (SELECT {column} AS k, count(*) AS n FROM t GROUP BY 1) "
+        f"SELECT d.*, coalesce(u.n, 0) AS transfers FROM d LEFT JOIN u ON d.{key} = u.k"
+    )
+
+
+# Reference SQL of the dimension queries, which report each row's use.
+DIM_CURRENCY_USAGE_SQL = _usage_sql(DIM_CURRENCY_SQL, "currency", "dest_currency")
+DIM_COUNTRY_USAGE_SQL = _usage_sql(DIM_COUNTRY_SQL, "country", "dest_country")
+DIM_CHANNEL_USAGE_SQL = _usage_sql(DIM_CHANNEL_SQL, "channel", "channel")
+DIM_DATE_USAGE_SQL = _usage_sql(DIM_DATE_SQL, "date_id", "transfer_date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxflows.config import DEFAULT
-from fxflows.operators import marts, rates, star
+from fxflows.operators import dims, marts, rates, star
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.sources.sinks import publish
@@ -100,6 +100,7 @@ DIM_CURRENCY = "currency string, currency_name string, is_pegged boolean"
 DIM_COUNTRY = "country string, zone string"
 DIM_CHANNEL = "channel string, channel_label string"
 DIM_DATE = "date_id date, day_of_week int, month int, quarter int, year int"
+USAGE = ", transfers bigint"
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -132,24 +133,33 @@ def rated_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dimensions ----------------------------------------------------------------
 
 
+def _dim_with_usage(spark: SparkSession, data_dir: str, dim: DataFrame, key: str, column: str) -> DataFrame:
+    transfers = Pipeline(spark, data_dir).clean_transfers
+    return dims.with_usage(dim, key, transfers, column)
+
+
 def dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Currency dimension."""
-    return _publish(spark, conform(Pipeline(spark, data_dir).dim_currency, DIM_CURRENCY), "dim_currency")
+    """Currency dimension, with the staged transfers sent in each currency."""
+    dim = conform(dims.dim_currency(spark), DIM_CURRENCY)
+    return conform(_dim_with_usage(spark, data_dir, dim, "currency", "dest_currency"), DIM_CURRENCY + USAGE)
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country dimension."""
-    return _publish(spark, conform(Pipeline(spark, data_dir).dim_country, DIM_COUNTRY), "dim_country")
+    """Country dimension, with the staged transfers sent to each country."""
+    dim = conform(dims.dim_country(spark), DIM_COUNTRY)
+    return conform(_dim_with_usage(spark, data_dir, dim, "country", "dest_country"), DIM_COUNTRY + USAGE)
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel dimension."""
-    return _publish(spark, conform(Pipeline(spark, data_dir).dim_channel, DIM_CHANNEL), "dim_channel")
+    """Channel dimension, with the staged transfers paid through each channel."""
+    dim = conform(dims.dim_channel(spark), DIM_CHANNEL)
+    return conform(_dim_with_usage(spark, data_dir, dim, "channel", "channel"), DIM_CHANNEL + USAGE)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar dimension."""
-    return _publish(spark, conform(Pipeline(spark, data_dir).dim_date, DIM_DATE), "dim_date")
+    """Calendar dimension, with the staged transfers sent on each day."""
+    dim = conform(dims.dim_date(spark), DIM_DATE)
+    return conform(_dim_with_usage(spark, data_dir, dim, "date_id", "transfer_date"), DIM_DATE + USAGE)
 
 
 # Star schema ---------------------------------------------------------------
