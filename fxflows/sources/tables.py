@@ -55,3 +55,15 @@ def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose intermediate results to SQL as temporary views, by name."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished: the output committer leaves a
+    ``_SUCCESS`` marker once the job's files are in place."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except Exception as err:  # no marker: the write never finished
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True

@@ -24,7 +24,7 @@ from fxflows import schemas
 from fxflows.config import DEFAULT, Settings
 from fxflows.sources import rate_feed
 from fxflows.sources.sinks import enforce_required
-from fxflows.sources.tables import folder_exists
+from fxflows.sources.tables import committed, folder_exists
 
 EPOCH_COLUMN = "ingest_epoch"
 RATE_COLUMNS = ["rate_date", "base_currency", "quote_currency", "rate", "fetched_at"]
@@ -57,17 +57,25 @@ def response_rows(responses: DataFrame, settings: Settings = DEFAULT) -> tuple[D
 
 def load_response_batch(batch: DataFrame, epoch: int, raw_dir: str, refused_dir: str,
                         settings: Settings = DEFAULT) -> None:
-    """Append one micro-batch of responses for ``epoch``; never an empty write."""
+    """Append one micro-batch of responses for ``epoch``; never an empty write.
+
+    An output already committed by an earlier attempt of the same epoch (a
+    batch re-run after a crash) is left as it is, so downstream streams never
+    see its files twice under new names.
+    """
+    raw_out = f"{raw_dir}/{EPOCH_COLUMN}={epoch}"
+    refused_out = f"{refused_dir}/{EPOCH_COLUMN}={epoch}"
+    spark = batch.sparkSession
     batch = batch.persist()
     try:
         rows, refused = response_rows(batch, settings)
         rows = rows.persist()
-        if not rows.isEmpty():
+        if not committed(spark, refused_out) and not refused.isEmpty():
+            refused.write.mode("overwrite").parquet(refused_out)
+        if not committed(spark, raw_out) and not rows.isEmpty():
             enforce_required(rows, schemas.REQUIRED_RATE_FIELDS)
-            rows.write.mode("overwrite").parquet(f"{raw_dir}/{EPOCH_COLUMN}={epoch}")
+            rows.write.mode("overwrite").parquet(raw_out)
         rows.unpersist()
-        if not refused.isEmpty():
-            refused.write.mode("overwrite").parquet(f"{refused_dir}/{EPOCH_COLUMN}={epoch}")
     finally:
         batch.unpersist()
 

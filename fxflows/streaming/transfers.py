@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxflows import schemas
 from fxflows.sources import landing
-from fxflows.sources.tables import folder_exists
+from fxflows.sources.tables import committed, folder_exists
 
 EPOCH_COLUMN = "ingest_epoch"
 
@@ -56,17 +56,23 @@ def landing_stream(spark: SparkSession, landing_dir: str, glob: str | None = Non
 def load_landed_batch(batch: DataFrame, epoch: int, raw_dir: str, quarantine_dir: str) -> None:
     """Judge the files of one micro-batch and write the outcome for ``epoch``.
 
-    Empty outputs are not written.
+    Empty outputs are not written.  An output already committed by an
+    earlier attempt of the same epoch (a batch re-run after a crash) is left
+    as it is, so streams reading the appended rows never see its files twice
+    under new names.
     """
+    raw_out = f"{raw_dir}/{EPOCH_COLUMN}={epoch}"
+    quarantine_out = f"{quarantine_dir}/{EPOCH_COLUMN}={epoch}"
+    spark = batch.sparkSession
     lines = batch.dropDuplicates(["file_name", "line_no"])
     parsed = landing.parse_lines(lines).persist()
     try:
         verdicts = landing.file_verdicts(parsed)
         loaded, refused = landing.split_by_verdict(parsed, verdicts)
-        if not loaded.isEmpty():
-            loaded.write.mode("overwrite").parquet(f"{raw_dir}/{EPOCH_COLUMN}={epoch}")
-        if not refused.isEmpty():
-            refused.write.mode("overwrite").parquet(f"{quarantine_dir}/{EPOCH_COLUMN}={epoch}")
+        if not committed(spark, quarantine_out) and not refused.isEmpty():
+            refused.write.mode("overwrite").parquet(quarantine_out)
+        if not committed(spark, raw_out) and not loaded.isEmpty():
+            loaded.write.mode("overwrite").parquet(raw_out)
     finally:
         parsed.unpersist()
 

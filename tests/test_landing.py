@@ -108,3 +108,14 @@ def test_daily_refresh_rerun_changes_nothing(spark, small_dir):
     # The landed January 2027 transfers found rates in the appended responses.
     jan = spark.table("fxflows.wide_transfers").where("date_id >= '2027-01-01' AND market_rate IS NOT NULL")
     assert jan.count() > 0
+
+
+def test_rerun_epoch_keeps_committed_files(spark, scratch):
+    root = f"{scratch}/epoch_rerun"
+    batch = spark.createDataFrame(landing_rows({k: FILES[k] for k in ("good.json", "truncated.json")}),
+                                  schemas.TRANSFER_LANDING)
+    transfer_stream.load_landed_batch(batch, 7, f"{root}/raw", f"{root}/quarantine")
+    files = sorted(spark.read.parquet(f"{root}/raw/ingest_epoch=7").inputFiles())
+    transfer_stream.load_landed_batch(batch, 7, f"{root}/raw", f"{root}/quarantine")
+    assert sorted(spark.read.parquet(f"{root}/raw/ingest_epoch=7").inputFiles()) == files
+    assert spark.read.parquet(f"{root}/raw").count() == 4
