@@ -129,3 +129,62 @@ def headline_kpis(kpis: DataFrame) -> DataFrame:
         text("avg_fee_pct", lambda c: percent_text(c, 2)).alias("mean_fee"),
         text("exposed_volume_pct", lambda c: percent_text(c, 1)).alias("exposed_share"),
     )
+
+
+# Reference SQL of the report views (DuckDB dialect), over the marts' SQL.
+def _reference_sql() -> dict[str, str]:
+    from fxflows.operators import marts, rates
+
+    index = f"({rates.RATE_INDEX_SQL})"
+    impact = f"({marts.FX_IMPACT_SQL})"
+    ranked = (
+        f"SELECT corridor_type, dest_currency, currency_name, is_pegged, spread_pct, "
+        f"rank() OVER (ORDER BY spread_pct DESC NULLS LAST) AS spread_rank FROM {impact}"
+    )
+    display = ", ".join(f"i.{src} AS {name}" for name, src, _ in FX_DISPLAY if src != "spread_rank")
+    kpis = f"({marts.GLOBAL_KPIS_SQL})"
+    return {
+        "rate_series": (
+            f"SELECT date_id, quote_currency, index_100, "
+            f"row_number() OVER (ORDER BY date_id, quote_currency) AS position FROM {index}"
+        ),
+        "rank_fx_impact": ranked,
+        "fx_impact_display": (
+            f"SELECT {display}, r.spread_rank AS rang FROM {impact} i JOIN ({ranked}) r "
+            f"ON i.corridor_type IS NOT DISTINCT FROM r.corridor_type "
+            f"AND i.dest_currency IS NOT DISTINCT FROM r.dest_currency "
+            f"AND i.currency_name IS NOT DISTINCT FROM r.currency_name "
+            f"AND i.is_pegged IS NOT DISTINCT FROM r.is_pegged"
+        ),
+        "destination_volume": (
+            f"SELECT dest_country, corridor_type, sum(volume) AS volume, "
+            f"rank() OVER (ORDER BY sum(volume)) AS volume_rank FROM ({marts.CORRIDOR_SUMMARY_SQL}) "
+            f"WHERE dest_country IS NOT NULL AND corridor_type IS NOT NULL GROUP BY 1, 2"
+        ),
+        "channel_fee_comparison": (
+            f"SELECT channel_label, corridor_type, avg(avg_fee_pct) AS avg_fee_pct FROM ({marts.CHANNEL_COSTS_SQL}) "
+            f"WHERE channel_label IS NOT NULL AND corridor_type IS NOT NULL GROUP BY 1, 2"
+        ),
+        "series_endpoints": (
+            f"SELECT quote_currency, max(date_id) AS last_date, arg_max(rate, date_id) AS rate, "
+            f"arg_max(index_100, date_id) AS index_100 FROM {index} GROUP BY 1"
+        ),
+        "headline_kpis": (
+            "SELECT CASE WHEN total_transfers IS NOT NULL THEN replace(format('{:,}', total_transfers), ',', ' ') "
+            "END AS transfers, "
+            "CASE WHEN success_pct IS NOT NULL THEN format('{:.1f} %', success_pct) END AS success_rate, "
+            "CASE WHEN avg_fee_pct IS NOT NULL THEN format('{:.2f} %', avg_fee_pct) END AS mean_fee, "
+            "CASE WHEN exposed_volume_pct IS NOT NULL THEN format('{:.1f} %', exposed_volume_pct) END "
+            f"AS exposed_share FROM {kpis}"
+        ),
+    }
+
+
+_REFERENCE = _reference_sql()
+RATE_SERIES_SQL = _REFERENCE["rate_series"]
+RANK_FX_IMPACT_SQL = _REFERENCE["rank_fx_impact"]
+FX_IMPACT_DISPLAY_SQL = _REFERENCE["fx_impact_display"]
+DESTINATION_VOLUME_SQL = _REFERENCE["destination_volume"]
+CHANNEL_FEE_COMPARISON_SQL = _REFERENCE["channel_fee_comparison"]
+SERIES_ENDPOINTS_SQL = _REFERENCE["series_endpoints"]
+HEADLINE_KPIS_SQL = _REFERENCE["headline_kpis"]

@@ -171,3 +171,59 @@ def redelivered_batches(landing: DataFrame, raw_transfers: DataFrame) -> DataFra
         raw_rows.alias("raw_rows"),
         "landed_lines",
     )
+
+
+# Reference SQL (DuckDB dialect).
+_TEXT = " AND ".join(
+    f"coalesce(json_type(line, '$.{f}') = 'VARCHAR', false)" for f in TEXT_FIELDS if f not in OPTIONAL_FIELDS
+)
+_NUMBER = " AND ".join(
+    f"coalesce(json_type(line, '$.{f}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'), false) "
+    f"AND TRY_CAST(json_extract_string(line, '$.{f}') AS DECIMAL(18, 2)) IS NOT NULL"
+    for f in ("amount", "fee")
+)
+_LINES = (
+    "lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM transfer_landing ORDER BY file_name, line_no)"
+)
+
+LANDING_LOAD_AUDIT_SQL = f"""
+WITH {_LINES},
+judged AS (
+    SELECT file_name, batch_id, landed_at, regexp_matches(line, '^\\s*$') AS blank,
+           CASE WHEN regexp_matches(line, '^\\s*$') THEN false
+                WHEN NOT json_valid(line) THEN true
+                ELSE NOT (
+                    json_type(line) = 'OBJECT' AND {_TEXT}
+                    AND (json_type(line, '$.transfer_time') IS NULL
+                         OR json_type(line, '$.transfer_time') IN ('VARCHAR', 'NULL'))
+                    AND coalesce(json_type(line, '$.transfer_date') = 'VARCHAR', false)
+                    AND coalesce(regexp_matches(json_extract_string(line, '$.transfer_date'),
+                                                '^\\d{{4}}-\\d{{2}}-\\d{{2}}$'), false)
+                    AND try_strptime(json_extract_string(line, '$.transfer_date'), '%Y-%m-%d') IS NOT NULL
+                    AND {_NUMBER}
+                ) END AS bad
+    FROM lines
+)
+SELECT file_name, max(batch_id) AS batch_id, max(timezone('UTC', landed_at)) AS landed_at,
+       count_if(NOT blank) AS lines, count_if(bad) AS bad_lines,
+       CASE WHEN count_if(bad) = 0 THEN count_if(NOT blank) ELSE 0 END AS loaded_rows,
+       CASE WHEN count_if(bad) = 0 THEN 'accepted' ELSE 'refused' END AS status
+FROM judged GROUP BY file_name
+"""
+
+REDELIVERED_BATCHES_SQL = f"""
+WITH {_LINES},
+landed AS (
+    SELECT batch_id, count(DISTINCT file_name) AS files,
+           count_if(NOT regexp_matches(line, '^\\s*$')) AS landed_lines
+    FROM lines GROUP BY 1
+),
+raw AS (
+    SELECT batch_id, count(*) AS raw_rows FROM raw_transfers
+    WHERE batch_id IN (SELECT batch_id FROM landed) GROUP BY 1
+)
+SELECT l.batch_id, l.files, coalesce(r.raw_rows, 0) > 0 AS in_raw, coalesce(r.raw_rows, 0) AS raw_rows,
+       l.landed_lines
+FROM landed l LEFT JOIN raw r USING (batch_id)
+WHERE l.files > 1 OR coalesce(r.raw_rows, 0) > 0
+"""
