@@ -332,3 +332,20 @@ ORPHAN_FACT_KEYS_SQL = _star_sql(
         ]
     )
 )
+
+
+def _freshness_sql() -> str:
+    from fxflows.config import SAMPLE_CLOCK
+
+    now = SAMPLE_CLOCK.strftime("%Y-%m-%d %H:%M:%S")
+    age = f"(epoch(TIMESTAMPTZ '{now}+00') - epoch(max(fetched_at))) / 3600.0"
+    return (
+        f"SELECT timezone('UTC', max(fetched_at)) AS newest_fetch, {age} AS age_hours, "
+        f"CASE WHEN max(fetched_at) IS NULL THEN 'error' "
+        f"WHEN {age} <= {DEFAULT.freshness_warn_hours} THEN 'pass' "
+        f"WHEN {age} <= {DEFAULT.freshness_error_hours} THEN 'warn' ELSE 'error' END AS grade "
+        f"FROM raw_rates"
+    )
+
+
+RATE_FRESHNESS_SQL = _freshness_sql()

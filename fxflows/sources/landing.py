@@ -186,10 +186,9 @@ _LINES = (
     "lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM transfer_landing ORDER BY file_name, line_no)"
 )
 
-LANDING_LOAD_AUDIT_SQL = f"""
-WITH {_LINES},
+JUDGED_LINES_CTE = f"""{_LINES},
 judged AS (
-    SELECT file_name, batch_id, landed_at, regexp_matches(line, '^\\s*$') AS blank,
+    SELECT file_name, batch_id, line_no, line, landed_at, regexp_matches(line, '^\\s*$') AS blank,
            CASE WHEN regexp_matches(line, '^\\s*$') THEN false
                 WHEN NOT json_valid(line) THEN true
                 ELSE NOT (
@@ -203,7 +202,26 @@ judged AS (
                     AND {_NUMBER}
                 ) END AS bad
     FROM lines
-)
+),
+accepted_files AS (SELECT file_name FROM judged GROUP BY 1 HAVING count_if(bad) = 0),
+loaded_rows AS (
+    SELECT json_extract_string(line, '$.transfer_id') AS transfer_id,
+           CAST(json_extract_string(line, '$.transfer_date') AS DATE) AS transfer_date,
+           json_extract_string(line, '$.transfer_time') AS transfer_time,
+           json_extract_string(line, '$.source_country') AS source_country,
+           json_extract_string(line, '$.dest_country') AS dest_country,
+           json_extract_string(line, '$.source_currency') AS source_currency,
+           json_extract_string(line, '$.dest_currency') AS dest_currency,
+           json_extract_string(line, '$.channel') AS channel,
+           CAST(json_extract_string(line, '$.amount') AS DECIMAL(18, 2)) AS amount,
+           CAST(json_extract_string(line, '$.fee') AS DECIMAL(18, 2)) AS fee,
+           json_extract_string(line, '$.status') AS status,
+           batch_id, timezone('UTC', landed_at) AS landed_at
+    FROM judged WHERE NOT blank AND file_name IN (SELECT file_name FROM accepted_files)
+)"""
+
+LANDING_LOAD_AUDIT_SQL = f"""
+WITH {JUDGED_LINES_CTE}
 SELECT file_name, max(batch_id) AS batch_id, max(timezone('UTC', landed_at)) AS landed_at,
        count_if(NOT blank) AS lines, count_if(bad) AS bad_lines,
        CASE WHEN count_if(bad) = 0 THEN count_if(NOT blank) ELSE 0 END AS loaded_rows,
@@ -211,6 +229,14 @@ SELECT file_name, max(batch_id) AS batch_id, max(timezone('UTC', landed_at)) AS
 FROM judged GROUP BY file_name
 """
 
+INGEST_TRANSFER_BATCHES_SQL = f"WITH {JUDGED_LINES_CTE} SELECT * FROM loaded_rows"
+
+STREAM_CORRIDOR_TOTALS_SQL = f"""
+WITH {JUDGED_LINES_CTE}
+SELECT source_country, dest_country, count(*) AS transfers, sum(amount) AS volume
+FROM loaded_rows WHERE status = 'SUCCESS' GROUP BY 1, 2
+"""
+
 REDELIVERED_BATCHES_SQL = f"""
 WITH {_LINES},
 landed AS (

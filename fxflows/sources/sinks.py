@@ -128,3 +128,17 @@ def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for other in counts[1:]:
         out = out.unionByName(other)
     return out
+
+
+def _export_sql() -> str:
+    from fxflows.operators import staging
+
+    return (
+        f"WITH {staging.STAGING_CTES} SELECT transfer_id, strftime(transfer_date, '%Y-%m-%d') AS transfer_date, "
+        "transfer_time, source_country, dest_country, source_currency, dest_currency, channel, "
+        "CAST(amount AS VARCHAR) AS amount, CAST(fee AS VARCHAR) AS fee, status FROM clean_transfers"
+    )
+
+
+# Reference SQL (DuckDB dialect) of the clean transfers as the exported text.
+EXPORT_TRANSFERS_CSV_SQL = _export_sql()
