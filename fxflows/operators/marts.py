@@ -349,8 +349,10 @@ WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
 SELECT transfer_id, date_id, dest_currency, corridor_type, per_unit FROM per_unit_rows
 """
 
-FX_IMPACT_SQL = f"""
-WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
+def fx_impact_sql(ctes: str = star.STAR_CTES) -> str:
+    """FX impact over the given star-schema CTEs."""
+    return f"""
+WITH {ctes}, {_PER_UNIT_ROWS}
 SELECT corridor_type, dest_currency, currency_name, is_pegged, count(*) AS transfers,
        round(min(per_unit), 0) AS received_worst, round(avg(per_unit), 0) AS received_mean,
        round(max(per_unit), 0) AS received_best,
@@ -359,6 +361,9 @@ FROM per_unit_rows
 GROUP BY ALL
 """
 
+
+FX_IMPACT_SQL = fx_impact_sql()
+
 FX_IMPACT_BY_WEEKDAY_SQL = f"""
 WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
 SELECT dest_currency, day_of_week, count(*) AS transfers,

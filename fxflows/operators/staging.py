@@ -100,17 +100,19 @@ def rated_transfers(
 
 # Reference SQL of the staging views, as common table expressions over the
 # raw tables (DuckDB dialect).
-STAGING_CTES = """
+def staging_ctes(transfers: str = "raw_transfers", rates: str = "raw_rates") -> str:
+    """The staging views over the named raw tables."""
+    return f"""
 clean_transfers AS (
     SELECT transfer_id, transfer_date, transfer_time, source_country, dest_country,
            upper(source_currency) AS source_currency, upper(dest_currency) AS dest_currency,
            channel, amount, fee, status
-    FROM raw_transfers WHERE transfer_id IS NOT NULL
+    FROM {transfers} WHERE transfer_id IS NOT NULL
 ),
 clean_rates AS (
     SELECT rate_date, upper(base_currency) AS base_currency, upper(quote_currency) AS quote_currency,
            rate, timezone('UTC', fetched_at) AS fetched_at
-    FROM raw_rates WHERE rate IS NOT NULL
+    FROM {rates} WHERE rate IS NOT NULL
 ),
 latest_rates AS (
     SELECT rate_date, quote_currency, base_currency, rate, fetched_at FROM (
@@ -126,6 +128,8 @@ rated_transfers AS (
 )
 """
 
+
+STAGING_CTES = staging_ctes()
 CLEAN_TRANSFERS_SQL = f"WITH {STAGING_CTES} SELECT * FROM clean_transfers"
 CLEAN_RATES_SQL = f"WITH {STAGING_CTES} SELECT * FROM clean_rates"
 LATEST_RATES_SQL = f"WITH {STAGING_CTES} SELECT * FROM latest_rates"

@@ -113,7 +113,7 @@ def wide_transfers(
 
 # Reference SQL of the fact and wide tables (DuckDB dialect).  Conversions use
 # doubles, which agree with the exact decimals to well within a cent.
-STAR_CTES = staging.STAGING_CTES + f""",
+_STAR_TABLES = f""",
 dim_currency AS ({dims.DIM_CURRENCY_SQL}),
 dim_country AS ({dims.DIM_COUNTRY_SQL}),
 dim_channel AS ({dims.DIM_CHANNEL_SQL}),
@@ -143,5 +143,13 @@ wide_transfers AS (
 )
 """
 
+
+
+def star_ctes(transfers: str = "raw_transfers", rates: str = "raw_rates") -> str:
+    """Staging, dimensions, fact and wide table over the named raw tables."""
+    return staging.staging_ctes(transfers, rates) + _STAR_TABLES
+
+
+STAR_CTES = star_ctes()
 FACT_TRANSFERS_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_transfers"
 WIDE_TRANSFERS_SQL = f"WITH {STAR_CTES} SELECT * FROM wide_transfers"

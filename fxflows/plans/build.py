@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxflows.config import DEFAULT, SAMPLE_CLOCK, Settings
+from fxflows.config import ACCEPTED_STATUSES, ACCEPTED_ZONES, DEFAULT, FX_EXPOSED, FX_FREE, SAMPLE_CLOCK, Settings
 from fxflows.operators import marts, quality, rates, star
 from fxflows.plans import jobs
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.session import job_folder, state_root
+from fxflows.sources import landing, rate_feed
 from fxflows.sources.sinks import publish
 from fxflows.sources.tables import read_table, register_views
 from fxflows.streaming import rates as rate_stream
@@ -167,3 +168,86 @@ def daily_refresh(
     built = publish_marts(pipeline, settings.namespace)
     run_checks(pipeline, built, now, settings.namespace)
     return built["fx_impact"]
+
+
+# Reference SQL of the whole runs (DuckDB dialect).
+def _build_sql() -> str:
+    subqueries = {
+        "corridor_summary": marts.CORRIDOR_SUMMARY_SQL,
+        "channel_costs": marts.CHANNEL_COSTS_SQL,
+        "fx_impact": marts.FX_IMPACT_SQL,
+        "global_kpis": marts.GLOBAL_KPIS_SQL,
+        "rate_index": rates.RATE_INDEX_SQL,
+    }
+    parts = [
+        f"SELECT '{name}' AS table_name, count(*) AS rows FROM "
+        + (f"({subqueries[name]})" if name in subqueries else name)
+        for name in MART_ORDER
+    ]
+    return f"WITH {star.STAR_CTES} " + " UNION ALL ".join(parts)
+
+
+def _quality_sql() -> str:
+    mart_ctes = (
+        f"corridor_summary AS ({marts.CORRIDOR_SUMMARY_SQL}), rate_index AS ({rates.RATE_INDEX_SQL}), "
+        f"fx_impact AS ({marts.FX_IMPACT_SQL}), channel_costs AS ({marts.CHANNEL_COSTS_SQL})"
+    )
+    rows: list[str] = []
+
+    def row(model: str, column: str, check: str, failures: str, source: str) -> None:
+        rows.append(
+            f"SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS \"check\", "
+            f"CAST({failures} AS BIGINT) AS failures FROM {source}"
+        )
+
+    def values(items: tuple) -> str:
+        return ", ".join(f"'{v}'" for v in items)
+
+    for model, columns in [
+        ("latest_rates", ("quote_currency", "rate")), ("clean_transfers", ("transfer_id",)),
+        ("fact_transfers", ("transfer_id", "date_id")), ("dim_currency", ("currency",)),
+        ("dim_country", ("country",)), ("dim_channel", ("channel",)), ("dim_date", ("date_id",)),
+        ("wide_transfers", ("transfer_id", "dest_zone")), ("corridor_summary", ("source_country", "transfers")),
+        ("rate_index", ("date_id", "rate")), ("fx_impact", ("dest_currency",)), ("channel_costs", ("channel",)),
+    ]:
+        for c in columns:
+            row(model, c, "not_null", f"count_if({c} IS NULL)", model)
+    for model, c in [
+        ("clean_transfers", "transfer_id"), ("fact_transfers", "transfer_id"), ("wide_transfers", "transfer_id"),
+        ("dim_currency", "currency"), ("dim_country", "country"), ("dim_channel", "channel"),
+        ("dim_date", "date_id"), ("fx_impact", "dest_currency"),
+    ]:
+        row(model, c, "unique", "count(*)",
+            f"(SELECT {c} FROM {model} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+    for model, c, accepted in [
+        ("clean_transfers", "status", ACCEPTED_STATUSES), ("fact_transfers", "status", ACCEPTED_STATUSES),
+        ("wide_transfers", "corridor_type", (FX_FREE, FX_EXPOSED)), ("wide_transfers", "dest_zone", ACCEPTED_ZONES),
+    ]:
+        row(model, c, "accepted_values",
+            f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values(accepted)}))", model)
+    for c, dim, key in [
+        ("dest_currency", "dim_currency", "currency"), ("date_id", "dim_date", "date_id"),
+        ("dest_country", "dim_country", "country"), ("channel", "dim_channel", "channel"),
+    ]:
+        row("fact_transfers", c, "relationships",
+            f"count_if({c} IS NOT NULL AND {c} NOT IN (SELECT {key} FROM {dim}))", "fact_transfers")
+    return f"WITH {star.STAR_CTES}, {mart_ctes} " + " UNION ALL ".join(rows)
+
+
+def _refresh_sql() -> str:
+    columns = ", ".join(landing.LANDED_ROW_COLUMNS[:11])
+    ctes = f"""{landing.JUDGED_LINES_CTE}, {rate_feed.PARSED_RATES_CTE}, {rate_stream.FEED_ROWS_CTE},
+grown_transfers AS (
+    SELECT {columns} FROM raw_transfers UNION ALL SELECT {columns} FROM loaded_rows
+),
+grown_rates AS (
+    SELECT rate_date, base_currency, quote_currency, rate, timezone('UTC', fetched_at) AS fetched_at FROM raw_rates
+    UNION ALL SELECT rate_date, base_currency, quote_currency, rate, fetched_at FROM feed_rows
+),
+{star.star_ctes("grown_transfers", "grown_rates")}"""
+    return marts.fx_impact_sql(ctes)
+
+
+BUILD_MARTS_SQL = _build_sql()
+QUALITY_REPORT_SQL = _quality_sql()
+DAILY_REFRESH_SQL = _refresh_sql()

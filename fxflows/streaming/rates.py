@@ -161,17 +161,16 @@ def current_rates_stream(spark: SparkSession, raw_dir: str, current_dir: str, ch
 
 # Reference SQL (DuckDB dialect): what the streams end with once every landed
 # response has been processed.
-def _feed_rows_sql() -> str:
-    return (
-        "feed_rows AS (SELECT rate_date, base_currency, quote_currency, rate, fetched_at FROM ("
-        "SELECT * FROM parsed_rates UNION ALL SELECT * FROM peg_rows) "
-        "WHERE NOT regexp_matches(request, '(^|&)group='))"
-    )
+FEED_ROWS_CTE = (
+    "feed_rows AS (SELECT rate_date, base_currency, quote_currency, rate, fetched_at FROM ("
+    "SELECT * FROM parsed_rates UNION ALL SELECT * FROM peg_rows) "
+    "WHERE NOT regexp_matches(request, '(^|&)group='))"
+)
 
 
-INGEST_RATE_FEED_SQL = f"WITH {rate_feed.PARSED_RATES_CTE}, {_feed_rows_sql()} SELECT * FROM feed_rows"
+INGEST_RATE_FEED_SQL = f"WITH {rate_feed.PARSED_RATES_CTE}, {FEED_ROWS_CTE} SELECT * FROM feed_rows"
 STREAM_LATEST_RATES_SQL = f"""
-WITH {rate_feed.PARSED_RATES_CTE}, {_feed_rows_sql()},
+WITH {rate_feed.PARSED_RATES_CTE}, {FEED_ROWS_CTE},
 clean AS (
     SELECT rate_date, upper(base_currency) AS base_currency, upper(quote_currency) AS quote_currency, rate, fetched_at
     FROM feed_rows WHERE rate IS NOT NULL
