@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is an exact check of the side's size, taken on the small side
-    only.  Beyond the limit the DataFrame is returned unmarked and the join
-    falls back to a shuffle on its keys (with adaptive skew handling).
+    ``bound`` is an optional table known to have at least as many rows as
+    ``df`` (its source, when ``df`` only filters or deduplicates it).  Its
+    count is cheap (a Parquet count reads file footers), so it is tried first;
+    ``df`` itself is counted only when the bound is too large.  Beyond the
+    limit the DataFrame is returned unmarked and the join falls back to a
+    shuffle on its keys (with adaptive skew handling).
     """
+    if bound is not None and bound.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
