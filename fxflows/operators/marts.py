@@ -303,6 +303,21 @@ def daily_corridor_volume(wide: DataFrame) -> DataFrame:
     )
 
 
+def daily_fx_exposure(wide: DataFrame) -> DataFrame:
+    """Per day of sending: successful volume, the part sent to floating
+    (exposed) currencies, and its share in percent (1 decimal, NULL when the
+    day's volume is 0).  The exposure behind the FX impact figures, over time."""
+    succ = transfer_rollup(successful(wide), ["date_id", "corridor_type", "status"])
+    exposed = F.sum(F.when(F.col("corridor_type") == F.lit(FX_EXPOSED), F.col("amount_sum")))
+    volume = F.sum("amount_sum")
+    return succ.groupBy("date_id").agg(
+        F.sum("rows").alias("transfers"),
+        volume.alias("volume"),
+        F.coalesce(exposed, F.lit(0).cast("decimal(28,2)")).alias("exposed_volume"),
+        money.rounded(money.ratio_pct(F.coalesce(exposed, F.lit(0)), volume), 1).alias("exposed_pct"),
+    )
+
+
 def transfers_without_rate(rated: DataFrame) -> DataFrame:
     """Per destination currency: transfers, those with no rate for their exact
     day, and how many of those fall on a Saturday or Sunday."""
@@ -444,3 +459,13 @@ SELECT dest_currency, count(*) AS transfers, count_if(market_rate IS NULL) AS un
 FROM rated_transfers
 GROUP BY ALL
 """
+
+DAILY_FX_EXPOSURE_SQL = f"""
+WITH {star.STAR_CTES}
+SELECT date_id, count(*) AS transfers, sum(amount) AS volume,
+       coalesce(sum(amount) FILTER (WHERE corridor_type = '{FX_EXPOSED}'), 0) AS exposed_volume,
+       round(CAST(coalesce(sum(amount) FILTER (WHERE corridor_type = '{FX_EXPOSED}'), 0) AS DOUBLE)
+             / nullif(CAST(sum(amount) AS DOUBLE), 0) * 100, 1) AS exposed_pct
+FROM wide_transfers WHERE {_SUCC}
+GROUP BY date_id
+"""

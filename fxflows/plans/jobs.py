@@ -79,6 +79,9 @@ DAILY_CORRIDOR_VOLUME = (
     "date_id date, source_country string, dest_country string, "
     "corridor_type string, transfers bigint, volume decimal(28,2), fees decimal(28,2)"
 )
+DAILY_FX_EXPOSURE = (
+    "date_id date, transfers bigint, volume decimal(28,2), exposed_volume decimal(28,2), exposed_pct double"
+)
 TRANSFERS_WITHOUT_RATE = (
     "dest_currency string, transfers bigint, unrated bigint, weekend_unrated bigint"
 )
@@ -246,6 +249,11 @@ def daily_corridor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(marts.daily_corridor_volume(Pipeline(spark, data_dir).wide_transfers), DAILY_CORRIDOR_VOLUME)
 
 
+def daily_fx_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful volume per day and the share sent to floating currencies."""
+    return conform(marts.daily_fx_exposure(Pipeline(spark, data_dir).wide_transfers), DAILY_FX_EXPOSURE)
+
+
 def transfers_without_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that found no rate for their day, per receiving currency."""
     return conform(marts.transfers_without_rate(Pipeline(spark, data_dir).rated_transfers), TRANSFERS_WITHOUT_RATE)
