@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflows.functions.text import grouped_digits, percent_text
+from fxflows.operators.marts import IMPACT_KEYS
 
 
 def rate_series(index: DataFrame) -> DataFrame:
@@ -37,14 +38,11 @@ def rate_series(index: DataFrame) -> DataFrame:
     )
 
 
-IMPACT_KEY = ["corridor_type", "dest_currency", "currency_name", "is_pegged"]
-
-
 def rank_fx_impact(impact: DataFrame) -> DataFrame:
     """Currencies by spread, widest first; equal spreads share a rank and NULL
     spreads rank after all others.  The FX mart has one row per currency."""
     order = Window.orderBy(F.col("spread_pct").desc_nulls_last())
-    return impact.select(*IMPACT_KEY, "spread_pct", F.rank().over(order).cast("bigint").alias("spread_rank"))
+    return impact.select(*IMPACT_KEYS, "spread_pct", F.rank().over(order).cast("bigint").alias("spread_rank"))
 
 
 # Report column, source column and the label the report shows it under.
@@ -77,10 +75,10 @@ def fx_impact_display(impact: DataFrame) -> DataFrame:
     """The FX mart as shown: chosen columns under report names, each carrying
     its display label as column metadata, widest spread first."""
     ranked = rank_fx_impact(impact).select(
-        *[F.col(c).alias(f"_r_{c}") for c in IMPACT_KEY], "spread_rank"
+        *[F.col(c).alias(f"_r_{c}") for c in IMPACT_KEYS], "spread_rank"
     )
     cond = None
-    for c in IMPACT_KEY:
+    for c in IMPACT_KEYS:
         part = impact[c].eqNullSafe(ranked[f"_r_{c}"])
         cond = part if cond is None else cond & part
     joined = impact.join(ranked, cond, "inner")

@@ -14,7 +14,7 @@ from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.session import job_folder, state_root
 from fxflows.sources import landing, rate_feed
-from fxflows.sources.sinks import publish
+from fxflows.sources.sinks import load_audit, publish
 from fxflows.sources.tables import read_table, register_views
 from fxflows.streaming import rates as rate_stream
 from fxflows.streaming import transfers as transfer_stream
@@ -75,18 +75,6 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
     return out
 
 
-def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table with its row count."""
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, df in tables.items()
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
 def run_checks(
     pipeline: Pipeline,
     built: dict[str, DataFrame],
@@ -113,7 +101,7 @@ def run_checks(
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every mart from the raw tables of ``data_dir``; row counts."""
     built = publish_marts(Pipeline(spark, data_dir))
-    return conform(row_counts(spark, {n: built[n] for n in MART_ORDER}), BUILD_RESULT)
+    return conform(load_audit({n: built[n] for n in MART_ORDER}), BUILD_RESULT)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,9 +119,10 @@ def read_csv_text(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count of each named table, one row per table."""
+    """Row count of each named table, one row per table (table_name, rows),
+    as reported after a load or a build."""
     counts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in tables.items()
     ]
     out = counts[0]
