@@ -350,8 +350,10 @@ FROM wide_transfers WHERE {_SUCC}
 GROUP BY ALL
 """
 
-CHANNEL_COSTS_SQL = f"""
-WITH {star.STAR_CTES}
+def channel_costs_sql(ctes: str = star.STAR_CTES) -> str:
+    """Channel costs over the given star-schema CTEs."""
+    return f"""
+WITH {ctes}
 SELECT channel, channel_label, corridor_type, dest_zone, count(*) AS transfers, sum(amount) AS volume,
        round(avg(fee_pct), 2) AS avg_fee_pct, round(avg(CAST(fee AS DOUBLE)), 0) AS avg_fee,
        round(avg(CAST(margin AS DOUBLE)), 0) AS avg_margin
@@ -359,6 +361,9 @@ FROM wide_transfers WHERE {_SUCC}
 GROUP BY ALL
 """
 
+
+CHANNEL_COSTS_SQL = channel_costs_sql()
+
 RECEIVED_PER_UNIT_SQL = f"""
 WITH {star.STAR_CTES}, {_PER_UNIT_ROWS}
 SELECT transfer_id, date_id, dest_currency, corridor_type, per_unit FROM per_unit_rows

@@ -61,6 +61,17 @@ def stream_corridor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(totals_dir), STREAM_CORRIDOR_TOTALS)
 
 
+def stream_channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running channel costs over the landed-file stream."""
+    plan = _transfer_plan(spark, data_dir, "stream_channel_costs")
+    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    costs_dir = f"{job_folder(spark, 'stream_channel_costs', data_dir)}/channel_costs"
+    query = transfer_stream.channel_costs_stream(spark, plan.raw_dir, costs_dir, plan.checkpoint_dir)
+    if query is not None:
+        query.awaitTermination()
+    return conform(spark.read.parquet(costs_dir), transfer_stream.CHANNEL_COSTS_SCHEMA)
+
+
 def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed batches delivered twice or already in the raw table."""
     out = landing.redelivered_batches(

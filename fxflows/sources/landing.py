@@ -253,3 +253,12 @@ SELECT l.batch_id, l.files, coalesce(r.raw_rows, 0) > 0 AS in_raw, coalesce(r.ra
 FROM landed l LEFT JOIN raw r USING (batch_id)
 WHERE l.files > 1 OR coalesce(r.raw_rows, 0) > 0
 """
+
+
+def _stream_channel_costs_sql() -> str:
+    from fxflows.operators import marts, star
+
+    return marts.channel_costs_sql(f"{JUDGED_LINES_CTE}, {star.star_ctes('loaded_rows', 'raw_rates')}")
+
+
+STREAM_CHANNEL_COSTS_SQL = _stream_channel_costs_sql()

@@ -16,11 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxflows import schemas
+from fxflows.config import DEFAULT, Settings
+from fxflows.functions import money
+from fxflows.operators import marts, staging, star
 from fxflows.sources import landing
 from fxflows.sources.tables import committed, folder_exists
 
@@ -139,3 +142,57 @@ def corridor_totals_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+CHANNEL_KEYS = ["channel", "channel_label", "corridor_type", "dest_zone"]
+CHANNEL_COSTS_SCHEMA = (
+    "channel string, channel_label string, corridor_type string, dest_zone string, transfers bigint, "
+    "volume decimal(28,2), avg_fee_pct double, avg_fee double, avg_margin double"
+)
+
+
+def channel_costs_stream(
+    spark: SparkSession, raw_dir: str, costs_dir: str, checkpoint_dir: str, settings: Settings = DEFAULT
+) -> StreamingQuery | None:
+    """Running channel costs over the appended rows: successful transfers,
+    volume and exact mean fee rate, fee and margin per channel, corridor type
+    and destination zone.
+
+    Rows are staged and joined to the (static, broadcast) dimensions as they
+    arrive; the state store keeps per-group counts and exact decimal sums, and
+    the means are computed from them at each trigger, which replaces the
+    table.  Before anything has been loaded the table is written empty and no
+    stream is started (None is returned).
+    """
+    if not folder_exists(spark, raw_dir):
+        if not folder_exists(spark, costs_dir):
+            spark.createDataFrame([], CHANNEL_COSTS_SCHEMA).write.mode("overwrite").parquet(costs_dir)
+        return None
+    rows = spark.readStream.schema(f"{schemas.RAW_TRANSFERS}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
+    # Channel costs do not use the rate, so no rate lookup is joined.
+    unrated = staging.clean_transfers(rows).withColumn("market_rate", F.lit(None).cast("decimal(18,9)"))
+    wide = star.wide_transfers(star.fact_transfers(unrated, settings), spark, settings)
+    sums = marts.transfer_rollup(marts.successful(wide), CHANNEL_KEYS)
+
+    def mean(total: str, count: str, cast: str, digits: int) -> Column:
+        return money.rounded(money.mean_of(F.col(total).cast(cast), F.col(count)), digits)
+
+    costs = sums.select(
+        *CHANNEL_KEYS,
+        F.col("rows").alias("transfers"),
+        F.col("amount_sum").alias("volume"),
+        mean("fee_pct_sum", "fee_pct_n", "decimal(38,16)", 2).alias("avg_fee_pct"),
+        mean("fee_sum", "fee_n", "decimal(24,2)", 0).alias("avg_fee"),
+        mean("margin_sum", "margin_n", "decimal(28,4)", 0).alias("avg_margin"),
+    )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(costs_dir)
+
+    return (
+        costs.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint_dir}/channel_costs")
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -96,6 +97,16 @@ def test_stream_loads_each_file_once_across_a_restart(spark, scratch):
     assert totals[("Mali", "Senegal")]["transfers"] == 4
     assert totals[("Mali", "Côte d'Ivoire")]["transfers"] == 1
 
+    costs_dir = f"{root}/channel_costs"
+    transfer_stream.channel_costs_stream(spark, plan.raw_dir, costs_dir, plan.checkpoint_dir).awaitTermination()
+    costs = {(r["channel"], r["dest_zone"]): r for r in spark.read.parquet(costs_dir).collect()}
+    # Successful card transfers to zoned countries: 1000 x 3 and 2500, fee 20
+    # each (fee rates 2, 2, 2 and 0.8 percent); the misspelled country has no zone.
+    carte = costs[("carte", "UEMOA")]
+    assert (carte["transfers"], carte["volume"], carte["avg_fee"]) == (4, Decimal("5500.00"), 20.0)
+    assert carte["avg_fee_pct"] == 1.7 and carte["channel_label"] == "Carte bancaire"
+    assert costs[("carte", None)]["transfers"] == 1
+
 
 def test_daily_refresh_rerun_changes_nothing(spark, small_dir):
     from fxflows.plans import build
