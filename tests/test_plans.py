@@ -51,3 +51,12 @@ def test_only_needed_columns_are_read(spark, small_dir):
     text = plan_text(marts.corridor_count(Pipeline(spark, small_dir).clean_transfers))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("amount" not in s and "transfer_time" not in s for s in schemas)
+
+
+def test_rate_join_beyond_the_broadcast_limit_gives_the_same_rows(spark, small_dir):
+    from fxflows.config import Settings
+
+    broadcast = Pipeline(spark, small_dir).rated_transfers
+    shuffled = Pipeline(spark, small_dir, settings=Settings(rate_broadcast_max_rows=1)).rated_transfers
+    assert broadcast.count() == shuffled.count()
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
