@@ -28,6 +28,15 @@ ROLLUP_KEYS = [
 ]
 
 
+# Keys of the rollup behind the published marts (corridor summary, channel
+# costs, FX impact, KPIs): every key those marts group by, and no day, so the
+# rollup stays small whatever the history.
+MART_KEYS = [
+    "source_country", "dest_country", "dest_zone", "corridor_type", "dest_currency",
+    "currency_name", "is_pegged", "channel", "channel_label", "status",
+]
+
+
 def _success() -> Column:
     return F.col("status") == F.lit(SUCCESS)
 

@@ -34,9 +34,9 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
 
     Staging results are exposed as temporary views.  The fact is written
     once and the wide table is built from the written fact, so the joins run
-    once.  The wide table is then scanned once, into a day-level rollup
-    written to the shared state folder (which also cuts the lineage), and the
-    aggregate marts are computed from that small table.  No step overwrites a
+    once.  The wide table is then scanned once, into a rollup on the marts'
+    keys written to the shared state folder (which also cuts the lineage),
+    and the aggregate marts are computed from that small table.  No step overwrites a
     table it reads.
     """
     spark, settings = pipeline.spark, pipeline.settings
@@ -65,7 +65,7 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
         star.WIDE_COLUMNS,
     )
     rollup_path = f"{state_root(spark)}/marts/{namespace}/transfer_rollup"
-    marts.transfer_rollup(wide).write.mode("overwrite").parquet(rollup_path)
+    marts.transfer_rollup(wide, marts.MART_KEYS).write.mode("overwrite").parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
     put("corridor_summary", marts.corridor_summary_from(rollup), jobs.CORRIDOR_SUMMARY)
     put("channel_costs", marts.channel_costs_from(rollup), jobs.CHANNEL_COSTS)
