@@ -65,7 +65,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     marks = stored(marks.groupBy("key").agg(F.collect_set(F.struct("start", "size", "hash", "is_first")).alias("marks")), "line-marks")
     found = (
-        texts.join(marks, "key")
+        texts.join(marks.hint("merge"), "key")
         .select("key", "lines", F.explode("marks").alias("m"))
         .select("key", "m.*", F.array_join(F.slice("lines", F.col("m.start"), F.col("m.size")), "\n").alias("body"))
     )
@@ -85,7 +85,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document, so the copies keep the same lines.
     """
     gone = stored(repeated_chunks(docs, id_col, text_col), "repeated-lines")
-    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(gone, "key", "left")
+    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(gone.hint("merge"), "key", "left")
     lines = F.split(F.col(f"row.`{text_col}`"), "\n", -1)
     text = F.when(F.col("gone").isNull(), F.col(f"row.`{text_col}`")).otherwise(F.array_join(_kept_lines(lines, F.col("gone")), "\n"))
     return rows.select(*(text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))

@@ -17,15 +17,14 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fxflows.llm import words as w
 
 SPACE = "▁"
-#: Spaces and the word behind them: no piece reaches from a word into the next space.
-_WORD = re.compile(r" *[^ ]+| +")
 #: Words whose best pieces a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 3_000_000
 #: How much less likely a spelled-out byte is than the rarest piece.
 BYTE_COST = 10.0
 
@@ -52,66 +51,73 @@ class Lattice:
         if any(re.search("[^ ] ", self.names[i]) for i in plain):
             raise ValueError("the model has pieces that reach over the end of a word")
         self.pieces = {self.names[i]: (i, -math.log(rank + 2)) for rank, i in enumerate(plain)}
-        self.starts = {name[:n] for name in self.pieces for n in range(1, len(name) + 1)}
+        # A tree of characters; a piece that ends at a node is kept under "".
+        self.tree: dict = {}
+        self.longest = max(map(len, self.pieces))
+        for name, piece in self.pieces.items():
+            node = self.tree
+            for char in name:
+                node = node.setdefault(char, {})
+            node[""] = piece
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
         self.rare = -math.log(len(plain) + 2) - BYTE_COST
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
-
-    def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each end in ``word``, the pieces that end there: start, score, ids."""
-        ends: list[list] = [[] for _ in range(len(word) + 1)]
-        for i, char in enumerate(word):
-            for j in range(i + 1, len(word) + 1):
-                name = word[i:j]
-                if name not in self.starts:
-                    break
-                if piece := self.pieces.get(name):
-                    ends[j].append((i, piece[1], (piece[0],)))
-            if char not in self.pieces:
-                ids = tuple(self.bytes[b] for b in char.encode("utf-8"))
-                ends[i + 1].append((i, self.rare * len(ids), ids))
-        return ends
 
-    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
-        """Ids and score of the best path, and how much worse the second best is."""
-        if found := self.known.get(word):
-            return found
-        ends = self.edges(word)
-        ahead, back = self.forward(ends)
-        cut, at, path = set(), len(word), []
-        while at:
-            start, _, ids = back[at]
-            cut.add((start, at, ids))
-            path.append(ids)
-            at = start
-        behind = [-math.inf] * len(word) + [0.0]
-        second = -math.inf
-        for end in range(len(word), 0, -1):
-            for start, score, ids in ends[end]:
-                total = score + behind[end]
-                if total > behind[start]:
-                    behind[start] = total
-                if ahead[start] + total > second and (start, end, ids) not in cut:
-                    second = ahead[start] + total
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        found = self.known[word] = (tuple(chain.from_iterable(reversed(path))), ahead[-1], ahead[-1] - second)
-        return found
+    def edges(self, word: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
+        """The pieces that fit somewhere in ``word``, by place: start, end, score, ids."""
+        edges = []
+        for start, first in enumerate(word):
+            node, end = self.tree, start
+            for char in word[start : start + self.longest]:
+                node = node.get(char)
+                if node is None:
+                    break
+                end += 1
+                if "" in node:
+                    piece, score = node[""]
+                    edges.append((start, end, score, (piece,)))
+            if first not in self.pieces:
+                ids = tuple(self.bytes[b] for b in first.encode("utf-8"))
+                edges.append((start, start + 1, self.rare * len(ids), ids))
+        return edges
 
     @staticmethod
-    def forward(ends: list[list]) -> tuple[list[float], list]:
+    def forward(edges: list, size: int) -> tuple[list[float], list]:
         """Best score up to each place, and the piece that it ends with."""
-        ahead, back = [0.0] * len(ends), [None] * len(ends)
-        for end in range(1, len(ends)):
-            back[end] = max(ends[end], key=lambda e: ahead[e[0]] + e[1])
-            ahead[end] = ahead[back[end][0]] + back[end][1]
+        ahead, back = [0.0] + [-math.inf] * size, [None] * (size + 1)
+        for edge in edges:
+            score = ahead[edge[0]] + edge[2]
+            if score > ahead[edge[1]]:
+                ahead[edge[1]], back[edge[1]] = score, edge
         return ahead, back
 
+    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        """Ids and score of the best path, and how much worse the second best is."""
+        edges, size = self.edges(word), len(word)
+        ahead, back = self.forward(edges, size)
+        path, at = [], size
+        while at:
+            path.append(back[at])
+            at = back[at][0]
+        # The second best path has a piece that the best has not; behind[i] is
+        # the best score from i to the end.
+        behind, second = [-math.inf] * size + [0.0], -math.inf
+        for edge in reversed(edges):
+            start, end, score, _ = edge
+            score += behind[end]
+            if score > behind[start]:
+                behind[start] = score
+            if ahead[start] + score > second and edge not in path:
+                second = ahead[start] + score
+        return tuple([i for edge in reversed(path) for i in edge[3]]), ahead[-1], ahead[-1] - second
+
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """Up to ``n`` best paths as (score, ids), best first."""
-        ends, tick, out = self.edges(word), count(), []
-        ahead, _ = self.forward(ends)
+        edges, tick, out = self.edges(word), count(), []
+        ahead, _ = self.forward(edges, len(word))
+        ends: dict[int, list] = {}
+        for edge in edges:
+            ends.setdefault(edge[1], []).append(edge)
         # Of equal scores, the path that is nearest to the start goes first.
         agenda = [(-ahead[-1], len(word), next(tick), 0.0, None)]
         while agenda and len(out) < n:
@@ -123,44 +129,99 @@ class Lattice:
                     path = path[1]
                 out.append((done, tuple(chain.from_iterable(ids))))
                 continue
-            for start, score, ids in ends[at]:
+            for start, _, score, ids in ends[at]:
                 heapq.heappush(agenda, (-(ahead[start] + score + done), start, next(tick), score + done, (ids, path)))
         return out
 
-    def encode(self, text: str, n: int) -> tuple[list[int], float, list[dict]]:
-        """Ids and score of the best path, and the next ``n - 1`` paths as changes to it.
-
-        Words are cut independently, so another path among the n best can only
-        differ at the n - 1 words whose second cut costs least.
-        """
-        parts = _WORD.findall(" " + text) if text else []
-        found = [self.best(x) for x in parts]
-        ids = list(chain.from_iterable([f[0] for f in found]))
-        score = math.fsum([f[1] for f in found])
-        cost = np.array([f[2] for f in found])
+    def decode(self, ids: list[int]) -> str:
+        """The text that ``ids`` stand for."""
+        out = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].encode("utf-8") for i in ids)
+        return out.decode("utf-8")[1:]
+
+
+def _words(texts: pa.Array) -> w.Words:
+    """Each run of spaces with the word behind it, a space put before each text
+    that is not empty.  No piece reaches from a word into the next space, so
+    these can be cut one by one."""
+    led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type)))
+    led = led.fill_null("")
+    offsets = np.frombuffer(led.buffers()[1], dtype=np.int64)[led.offset :][: len(led) + 1]
+    data = np.frombuffer(led.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    starts = data == 32
+    starts[1:] &= data[:-1] != 32
+    starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    start = np.flatnonzero(starts)
+    return w.Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, offsets, "left"))
+
+
+class Encoder:
+    """Cuts batches of texts, remembering how words were cut.
+
+    Words are known by a 64-bit hash, so a million of them take some 40 MB.
+    """
+
+    def __init__(self, lattice: Lattice):
+        self.lattice = lattice
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.score, self.cost = np.zeros(0), np.zeros(0, np.float32)
+        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def rows(self, words: w.Words) -> np.ndarray:
+        """Row of each word in the arrays above; new words are cut first."""
+        keys, sample, back = np.unique(w.word_hashes(words), return_index=True, return_inverse=True)
+        if len(self.keys) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            cuts = [self.lattice.best(words.text(i, i + 1).decode("utf-8")) for i in sample[new].tolist()]
+            known = len(self.score)
+            self.score = np.concatenate([self.score, [c[1] for c in cuts]])
+            self.cost = np.concatenate([self.cost, np.array([c[2] for c in cuts], np.float32)])
+            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(c[0]) for c in cuts])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(c[0] for c in cuts), np.int32)])
+            self.keys, self.row = np.insert(self.keys, at[new], keys[new]), np.insert(self.row, at[new], known + np.arange(len(new)))
+        return self.row[np.searchsorted(self.keys, keys)][back]
+
+    def encode(self, texts: pa.Array, n: int) -> tuple[pa.ListArray, np.ndarray, list[list[dict]]]:
+        """Ids and score of each text's best path, and the next ``n - 1`` paths
+        as changes to it; a null text counts as empty."""
+        words = _words(texts.cast(pa.large_string()))
+        rows = self.rows(words)
+        size = np.diff(self.first)[rows]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        flat = np.arange(ends[-1]) + np.repeat(self.first[rows] - ends[:-1], size)
+        ids = pa.ListArray.from_arrays(pa.array(ends[words.first].astype(np.int32)), pa.array(self.ids[flat]))
+        scores = np.add.reduceat(np.append(self.score[rows], 0.0), words.first[:-1]) * (words.count > 0)
+        others = [
+            self._others(words, a, b, self.cost[rows[a:b]], size, ends, score, n)
+            for a, b, score in zip(words.first[:-1].tolist(), words.first[1:].tolist(), scores.tolist())
+        ]
+        return ids, scores, others
+
+    def _others(self, words: w.Words, a: int, b: int, cost: np.ndarray, size: np.ndarray, ends: np.ndarray, score: float, n: int) -> list[dict]:
+        """Words are cut independently, so a path among the ``n`` best can only
+        differ from the best at the n - 1 words whose second cut costs least."""
         near = np.argpartition(cost, n - 2)[: n - 1] if 2 <= n <= len(cost) else np.arange(len(cost) if n > 1 else 0)
         paths: list[tuple[float, tuple]] = [(0.0, ())]
         for i in sorted(near.tolist()):
-            ways = self.n_best(parts[i], n)
-            mixed = [(loss + ways[0][0] - s, (*changes, (i, cut)) if k else changes) for loss, changes in paths for k, (s, cut) in enumerate(ways)]
+            ways = self.lattice.n_best(words.text(a + i, a + i + 1).decode("utf-8"), n)
+            mixed = [(loss + ways[0][0] - s, (*changes, (a + i, cut)) if k else changes) for loss, changes in paths for k, (s, cut) in enumerate(ways)]
             paths = heapq.nsmallest(n, mixed, key=lambda p: p[0])
-        if len(paths) > 1:
-            first = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])])
-        return ids, score, [
-            {"score": score - loss, "changes": [{"at": int(first[i]), "size": len(found[i][0]), "ids": list(cut)} for i, cut in changes]}
+        return [
+            {"score": score - loss, "changes": [{"at": int(ends[i] - ends[a]), "size": int(size[i]), "ids": cut} for i, cut in changes]}
             for loss, changes in paths[1:]
         ]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` stand for."""
-        out = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].encode("utf-8") for i in ids)
-        return out.decode("utf-8")[1:]
-
 
 @lru_cache(maxsize=2)
-def _lattice(model_file: str) -> Lattice:
-    """Read once by each worker process."""
-    return Lattice(model_file)
+def _encoder(model_file: str) -> Encoder:
+    """Made once by each worker process."""
+    return Encoder(Lattice(model_file))
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", n_best: int = 4) -> DataFrame:
@@ -178,13 +239,19 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     others = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model_file)
+        encoder = _encoder(model_file)
         for batch in batches:
-            for row, part in w.slices(batch.column(1), w.SLICE_BYTES // 4):
-                done = [(None, None, None) if t is None else lattice.encode(t, n_best) for t in part.to_pylist()]
-                ids, scores, more = zip(*done)
+            for row, part in w.slices(batch.column(1)):
+                ids, scores, more = encoder.encode(part, n_best)
+                there = part.is_valid()
+                null = pa.scalar(None, ids.type)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(part)), pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(more, others)],
+                    [
+                        batch.column(0).slice(row, len(part)),
+                        pc.if_else(there, ids, null) if part.null_count else ids,
+                        pa.array(scores, mask=~np.asarray(there)),
+                        pa.array([m if ok else None for m, ok in zip(more, there.to_pylist())], others),
+                    ],
                     ["id", "ids", "score", "others"],
                 )
 
@@ -197,7 +264,7 @@ def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col:
     """``id_col`` and the exact ``text`` of each row of ids; null ids give null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model_file)
+        lattice = _encoder(model_file).lattice
         for batch in batches:
             texts = [None if ids is None else lattice.decode(ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
