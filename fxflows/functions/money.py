@@ -71,12 +71,24 @@ def rounded(col: Column, digits: int) -> Column:
     return F.round(col, digits).cast("double")
 
 
-def ratio_pct(part: Column, whole: Column) -> Column:
-    """part / whole x 100 in decimal; NULL on a zero or NULL divisor."""
-    return F.try_divide(part.cast("decimal(30,2)") * dec(100), whole.cast("decimal(30,2)"))
+def rounded_ratio(part: Column, whole: Column, digits: int = 0) -> Column:
+    """part / whole rounded once, half away from zero; NULL on a zero or NULL
+    divisor.
+
+    The last digit is decided by whole-number division, so no digit of the
+    quotient is lost before rounding, however large both numbers are.
+    """
+    above, below = F.abs(part).cast("decimal(34,9)"), F.nullif(F.abs(whole), F.lit(0)).cast("decimal(34,9)")
+    units = F.call_function("div", above * dec(2 * 10**digits) + below, below * dec(2))
+    sign = F.signum(part.cast("double")) * F.signum(whole.cast("double"))
+    return (units.cast("double") / F.lit(float(10**digits))) * sign
+
+
+def ratio_pct(part: Column, whole: Column, digits: int) -> Column:
+    """part / whole x 100, rounded once."""
+    return rounded_ratio(part * dec(100), whole, digits)
 
 
-def spread_pct(low: Column, high: Column) -> Column:
-    """(high - low) / low x 100 from unrounded values; NULL if low is 0."""
-    diff = (high - low).cast("decimal(30,16)")
-    return F.try_divide(diff * dec(100), low.cast("decimal(30,16)"))
+def spread_pct(low: Column, high: Column, digits: int) -> Column:
+    """(high - low) / low x 100, rounded once; NULL if low is 0."""
+    return ratio_pct(high - low, low, digits)

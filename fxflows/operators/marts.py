@@ -170,20 +170,18 @@ def _impact_from(rollup: DataFrame, keys: list[str], settings: Settings, with_sp
             F.sum("fx_rate_sum").alias("_sum"),
         )
     )
-    lo = money.per_unit(F.col("_lo"), settings.unit, settings.peg)
-    hi = money.per_unit(F.col("_hi"), settings.unit, settings.peg)
-    mean = F.try_divide(
-        F.col("_sum").cast("decimal(30,9)") * money.dec(settings.unit),
-        F.col("transfers").cast("decimal(20,0)") * money.dec(settings.peg),
-    )
+    def received(rates: Column, count: Column | int = 1) -> Column:
+        per_franc = F.lit(count).cast("decimal(13,0)") * money.dec(settings.peg)
+        return money.rounded_ratio(rates.cast("decimal(28,9)") * money.dec(settings.unit), per_franc)
+
     out = stats.withColumns({
-        "received_worst": money.rounded(lo, 0),
-        "received_mean": money.rounded(mean, 0),
-        "received_best": money.rounded(hi, 0),
+        "received_worst": received(F.col("_lo")),
+        "received_mean": received(F.col("_sum"), F.col("transfers")),
+        "received_best": received(F.col("_hi")),
     })
     if with_spread:
         # (hi - lo) / lo on per_unit equals (rate_hi - rate_lo) / rate_lo.
-        out = out.withColumn("spread_pct", money.rounded(money.spread_pct(F.col("_lo"), F.col("_hi")), 1))
+        out = out.withColumn("spread_pct", money.spread_pct(F.col("_lo"), F.col("_hi"), 1))
     return out.drop("_lo", "_hi", "_sum")
 
 
@@ -229,11 +227,11 @@ def _kpi_measures() -> list[Column]:
     return [
         F.coalesce(total, F.lit(0)).alias("total_transfers"),
         F.coalesce(ok, F.lit(0)).alias("successful_transfers"),
-        money.rounded(money.ratio_pct(ok, total), 1).alias("success_pct"),
+        money.ratio_pct(ok, total, 1).alias("success_pct"),
         volume.alias("volume"),
         F.sum(F.when(succ, F.col("fee_sum"))).alias("fees"),
         money.rounded(fee_pct, 2).alias("avg_fee_pct"),
-        money.rounded(money.ratio_pct(exposed, volume), 1).alias("exposed_volume_pct"),
+        money.ratio_pct(exposed, volume, 1).alias("exposed_volume_pct"),
     ]
 
 
@@ -290,7 +288,7 @@ def corridor_success_rates(wide: DataFrame) -> DataFrame:
             rows_with("SUCCESS").alias("successful"),
             rows_with("FAILED").alias("failed"),
             rows_with("PENDING").alias("pending"),
-            money.rounded(money.ratio_pct(rows_with("SUCCESS"), F.sum("rows")), 1).alias("success_pct"),
+            money.ratio_pct(rows_with("SUCCESS"), F.sum("rows"), 1).alias("success_pct"),
         )
         .withColumn(
             "other",
@@ -323,7 +321,7 @@ def daily_fx_exposure(wide: DataFrame) -> DataFrame:
         F.sum("rows").alias("transfers"),
         volume.alias("volume"),
         F.coalesce(exposed, F.lit(0).cast("decimal(28,2)")).alias("exposed_volume"),
-        money.rounded(money.ratio_pct(F.coalesce(exposed, F.lit(0)), volume), 1).alias("exposed_pct"),
+        money.ratio_pct(F.coalesce(exposed, F.lit(0)), volume, 1).alias("exposed_pct"),
     )
 
 

@@ -84,7 +84,7 @@ def duplicate_transfer_ids(transfers: DataFrame) -> DataFrame:
         .groupBy("transfer_id")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("status").alias("statuses"),
+            F.size(F.collect_set("status")).cast("bigint").alias("statuses"),
         )
         .where(F.col("occurrences") > 1)
     )
@@ -172,10 +172,6 @@ def rate_freshness(
     )
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count()
-
-
 def quality_report(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -201,20 +197,14 @@ def quality_report(
         for c in columns:
             emit(model, c, "not_null", F.count_if(F.col(c).isNull()), tables[model])
 
-    duplicates: dict[tuple[int, str], DataFrame] = {}
-
-    def unique(model: str, column: str, df: DataFrame | None = None) -> None:
-        source = df if df is not None else tables[model]
-        key = (id(source), column)
-        if key not in duplicates:
-            duplicates[key] = check_unique(source, column)
-        emit(model, column, "unique", F.count(F.lit(1)), duplicates[key])
+    def unique(model: str, column: str) -> None:
+        emit(model, column, "unique", F.count(F.lit(1)), check_unique(tables[model], column))
 
     def accepted(model: str, column: str, values: tuple) -> None:
         c = F.col(column)
         emit(
             model, column, "accepted_values",
-            F.count_distinct(F.when(c.isNotNull() & ~c.isin(*values), c)),
+            F.size(F.collect_set(F.when(~c.isin(*values), c))),
             tables[model],
         )
 
@@ -235,14 +225,9 @@ def quality_report(
     not_null("fx_impact", "dest_currency")
     not_null("channel_costs", "channel")
 
-    # The fact and wide tables keep the staged rows one for one (left joins on
-    # one-row lookups); with equal row counts their ids are the staged ids, so
-    # the id shuffle runs once.  Otherwise each table is checked on its own.
-    clean = tables["clean_transfers"]
     unique("clean_transfers", "transfer_id")
-    shared = _same_rows(clean, tables["fact_transfers"]) and _same_rows(clean, tables["wide_transfers"])
-    unique("fact_transfers", "transfer_id", clean if shared else None)
-    unique("wide_transfers", "transfer_id", clean if shared else None)
+    unique("fact_transfers", "transfer_id")
+    unique("wide_transfers", "transfer_id")
     unique("dim_currency", "currency")
     unique("dim_country", "country")
     unique("dim_channel", "channel")
@@ -253,7 +238,7 @@ def quality_report(
     status = F.col("status")
     emit(
         "fact_transfers", "status", "accepted_values",
-        F.count_distinct(F.when(status.isNotNull() & ~status.isin(*ACCEPTED_STATUSES), status)),
+        F.size(F.collect_set(F.when(~status.isin(*ACCEPTED_STATUSES), status))),
         flagged,
     )
     accepted("wide_transfers", "corridor_type", (FX_FREE, FX_EXPOSED))

@@ -33,27 +33,25 @@ def transfer_date_lag(raw: DataFrame) -> DataFrame:
 
 def pending_resolution(raw: DataFrame) -> DataFrame:
     """How pending transfers were resolved: per final status, the ids first
-    loaded as PENDING and later loaded with that status, and the mean and
-    longest wait in hours between the two loads.
+    loaded as PENDING and later loaded with a final status, and the mean and
+    longest wait in hours from the first load to the first final one.
 
-    The final status of an id is the one of its latest non-pending load (the
-    larger status breaks a tie between loads of the same time).  One
-    aggregate per id (combined per task before the shuffle, so a repeated id
-    costs one partial row per task), then one per final status.
+    An id loaded as PENDING and with a final status at its first time counts as
+    final from the start.  Of final loads at the same time the smaller status
+    is taken.  Rows without an id or status are left out.
     """
     status = F.col("status")
-    pending = status == F.lit("PENDING")
+    final = status != F.lit("PENDING")
     per_id = (
         raw.where(F.col("transfer_id").isNotNull() & status.isNotNull())
         .groupBy("transfer_id")
         .agg(
-            F.min(F.when(pending, F.col("landed_at"))).alias("_pending_at"),
-            F.max(F.when(~pending, F.col("landed_at"))).alias("_final_at"),
-            F.max(F.when(~pending, F.struct("landed_at", "status"))).alias("_final"),
+            F.min("landed_at").alias("_first_at"),
+            F.min(F.when(final, F.struct("landed_at", "status"))).alias("_final"),
         )
-        .where(F.col("_final_at") >= F.col("_pending_at"))
+        .where(F.col("_final.landed_at") > F.col("_first_at"))
     )
-    hours = (F.unix_micros("_final_at") - F.unix_micros("_pending_at")).cast("double") / F.lit(3.6e9)
+    hours = (F.unix_micros("_final.landed_at") - F.unix_micros("_first_at")).cast("double") / F.lit(3.6e9)
     return per_id.groupBy(F.col("_final.status").alias("final_status")).agg(
         F.count(F.lit(1)).alias("resolved_ids"),
         F.avg(hours).alias("mean_hours"),
@@ -70,15 +68,13 @@ FROM raw_transfers WHERE transfer_id IS NOT NULL GROUP BY 1
 
 PENDING_RESOLUTION_SQL = """
 WITH per_id AS (
-    SELECT transfer_id,
-           min(landed_at) FILTER (WHERE status = 'PENDING') AS pending_at,
-           max(landed_at) FILTER (WHERE status <> 'PENDING') AS final_at,
-           max({'t': landed_at, 's': status}) FILTER (WHERE status <> 'PENDING') AS final
+    SELECT transfer_id, min(landed_at) AS first_at,
+           min({'t': landed_at, 's': status}) FILTER (WHERE status <> 'PENDING') AS final
     FROM raw_transfers WHERE transfer_id IS NOT NULL AND status IS NOT NULL
     GROUP BY 1
 )
 SELECT final.s AS final_status, count(*) AS resolved_ids,
-       avg(epoch(final_at) - epoch(pending_at)) / 3600 AS mean_hours,
-       max(epoch(final_at) - epoch(pending_at)) / 3600 AS max_hours
-FROM per_id WHERE final_at >= pending_at GROUP BY 1
+       avg(epoch(final.t) - epoch(first_at)) / 3600 AS mean_hours,
+       max(epoch(final.t) - epoch(first_at)) / 3600 AS max_hours
+FROM per_id WHERE final.t > first_at GROUP BY 1
 """

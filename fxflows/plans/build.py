@@ -14,8 +14,8 @@ from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
 from fxflows.session import job_folder, state_root
 from fxflows.sources import landing, rate_feed
-from fxflows.sources.sinks import load_audit, publish
-from fxflows.sources.tables import read_table, register_views
+from fxflows.sources.sinks import load_audit, publish, replace_table
+from fxflows.sources.tables import read_table, register_views, table_path
 from fxflows.streaming import rates as rate_stream
 from fxflows.streaming import transfers as transfer_stream
 
@@ -36,8 +36,7 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
     once and the wide table is built from the written fact, so the joins run
     once.  The wide table is then scanned once, into a rollup on the marts'
     keys written to the shared state folder (which also cuts the lineage),
-    and the aggregate marts are computed from that small table.  No step overwrites a
-    table it reads.
+    and the aggregate marts are computed from that small table.
     """
     spark, settings = pipeline.spark, pipeline.settings
     register_views({
@@ -65,8 +64,7 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
         star.WIDE_COLUMNS,
     )
     rollup_path = f"{state_root(spark)}/marts/{namespace}/transfer_rollup"
-    marts.transfer_rollup(wide, marts.MART_KEYS).write.mode("overwrite").parquet(rollup_path)
-    rollup = spark.read.parquet(rollup_path)
+    rollup = replace_table(marts.transfer_rollup(wide, marts.MART_KEYS), rollup_path)
     put("corridor_summary", marts.corridor_summary_from(rollup), jobs.CORRIDOR_SUMMARY)
     put("channel_costs", marts.channel_costs_from(rollup), jobs.CHANNEL_COSTS)
     put("fx_impact", marts.fx_impact_from(rollup, settings), jobs.FX_IMPACT)
@@ -130,21 +128,19 @@ def daily_refresh(
     """
     root = job_folder(spark, "daily_refresh", data_dir)
     tplan = transfer_stream.TransferIngest(
-        landing_dir=data_dir,
-        landing_glob="transfer_landing.parquet",
+        landing_dir=table_path(data_dir, "transfer_landing"),
         raw_dir=f"{root}/raw_transfers_appended",
         quarantine_dir=f"{root}/quarantine/transfers",
         checkpoint_dir=f"{root}/checkpoints/transfers",
     )
     rplan = rate_stream.RateIngest(
-        landing_dir=data_dir,
-        landing_glob="rate_payloads.parquet",
+        landing_dir=table_path(data_dir, "rate_payloads"),
         raw_dir=f"{root}/raw_rates_appended",
         refused_dir=f"{root}/quarantine/rates",
         checkpoint_dir=f"{root}/checkpoints/rates",
     )
-    transfer_stream.ingest_transfer_batches(spark, tplan).awaitTermination()
-    rate_stream.ingest_rate_feed(spark, rplan, settings).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, tplan)
+    rate_stream.ingest_rate_feed(spark, rplan, settings)
 
     history = read_table(spark, data_dir, "raw_transfers")
     appended = transfer_stream.read_loaded(spark, tplan.raw_dir)

@@ -3,6 +3,8 @@ replay detection and the CSV export."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxflows import schemas
@@ -11,7 +13,7 @@ from fxflows.schemas import conform
 from fxflows.session import job_folder
 from fxflows.sources import landing
 from fxflows.sources.sinks import export_csv, read_csv_text
-from fxflows.sources.tables import read_table
+from fxflows.sources.tables import newest_part, read_table, table_path
 from fxflows.streaming import transfers as transfer_stream
 
 LANDING_LOAD_AUDIT = (
@@ -30,8 +32,7 @@ EXPORTED_TRANSFERS = (
 def _transfer_plan(spark: SparkSession, data_dir: str, job: str) -> transfer_stream.TransferIngest:
     root = job_folder(spark, job, data_dir)
     return transfer_stream.TransferIngest(
-        landing_dir=data_dir,
-        landing_glob="transfer_landing.parquet",
+        landing_dir=table_path(data_dir, "transfer_landing"),
         raw_dir=f"{root}/raw_transfers_appended",
         quarantine_dir=f"{root}/quarantine",
         checkpoint_dir=f"{root}/checkpoints",
@@ -41,7 +42,7 @@ def _transfer_plan(spark: SparkSession, data_dir: str, job: str) -> transfer_str
 def ingest_transfer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed transfer files into the raw table; all loaded rows."""
     plan = _transfer_plan(spark, data_dir, "ingest_transfer_batches")
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     return conform(transfer_stream.read_loaded(spark, plan.raw_dir), schemas.RAW_TRANSFERS)
 
 
@@ -53,23 +54,23 @@ def landing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corridor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running successful volume per corridor over the landed-file stream."""
     plan = _transfer_plan(spark, data_dir, "stream_corridor_totals")
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     totals_dir = f"{job_folder(spark, 'stream_corridor_totals', data_dir)}/totals"
     query = transfer_stream.corridor_totals_stream(spark, plan.raw_dir, totals_dir, plan.checkpoint_dir)
     if query is not None:
         query.awaitTermination()
-    return conform(spark.read.parquet(totals_dir), STREAM_CORRIDOR_TOTALS)
+    return conform(newest_part(spark, totals_dir, STREAM_CORRIDOR_TOTALS), STREAM_CORRIDOR_TOTALS)
 
 
 def stream_channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running channel costs over the landed-file stream."""
     plan = _transfer_plan(spark, data_dir, "stream_channel_costs")
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     costs_dir = f"{job_folder(spark, 'stream_channel_costs', data_dir)}/channel_costs"
     query = transfer_stream.channel_costs_stream(spark, plan.raw_dir, costs_dir, plan.checkpoint_dir)
     if query is not None:
         query.awaitTermination()
-    return conform(spark.read.parquet(costs_dir), transfer_stream.CHANNEL_COSTS_SCHEMA)
+    return conform(newest_part(spark, costs_dir, transfer_stream.CHANNEL_COSTS_SCHEMA), transfer_stream.CHANNEL_COSTS_SCHEMA)
 
 
 def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,6 @@ def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_transfers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean transfers as UTF-8 CSV with a header; read it back as text."""
-    target = f"{job_folder(spark, 'export_transfers_csv', data_dir)}/transfers_csv"
+    target = f"{job_folder(spark, 'export_transfers_csv', data_dir)}/transfers_csv-{uuid.uuid4().hex}"
     export_csv(Pipeline(spark, data_dir).clean_transfers, target)
     return read_csv_text(spark, target, EXPORTED_TRANSFERS)

@@ -1,7 +1,7 @@
 """Fixed schemas of the raw tables and the published result tables.
 
-Raw schemas are never inferred: a loader that guesses types once read the
-time of day as a time type.  Result schemas are applied with ``conform`` so
+Raw schemas are never inferred: a guess needs a pass over the data and can
+change from one delivery to the next.  Result schemas are applied with ``conform`` so
 every job returns exactly the declared column names, order and types.
 """
 

@@ -9,6 +9,7 @@ under the warehouse directory used, which is where managed tables go anyway.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -43,17 +44,29 @@ def build_session(
 
 
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for stream checkpoints and job-written tables."""
+    """Shared folder for stream checkpoints and job-written tables.
+
+    On a cluster a folder of the driver's machine would be out of the
+    executors' sight, so there one must be named.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        refuse_local_folder(warehouse, spark.sparkContext.master)
         root = f"{warehouse.rstrip('/')}/_fxflows_state"
         spark.sparkContext.setCheckpointDir(f"{root}/_rdd")
     return root.rstrip("/")
 
 
+def refuse_local_folder(path: str, master: str) -> None:
+    """Fail if ``path`` lies on one machine and Spark runs on several."""
+    on_one_machine = path.startswith("file:") or "://" not in path
+    if on_one_machine and not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"{path} is a local folder: name a shared one in spark.checkpoint.dir")
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one source, stable across reruns so that a
     restarted stream resumes from its checkpoint instead of starting over."""

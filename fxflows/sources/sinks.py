@@ -1,17 +1,24 @@
 """Table writers and the checks that guard them.
 
-Plain Parquet overwrites are not atomic, so every replacing write is preceded
-by the required-field check and the empty-batch check, and no job overwrites a
-table that the same plan reads.
+A replacing write goes to a new folder, and readers are pointed to it once it is
+complete.  Results read from an earlier version stay readable, and jobs that run
+at the same time do not disturb each other.  Old versions are not removed here;
+that is for whoever knows that nothing reads them any more.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxflows.sources.tables import committed
+
+#: Partition column that numbers the parts of an appended table.
+EPOCH_COLUMN = "ingest_epoch"
+
 
 class EmptyBatchError(ValueError):
     """Raised instead of writing an empty batch (an empty overwrite would
@@ -42,37 +49,43 @@ def enforce_required(df: DataFrame, columns: Iterable[str]) -> None:
         raise RequiredFieldError(f"NULL in required fields: {bad}")
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append a batch to a Parquet table."""
-    df.write.mode("append").parquet(path)
+def append_table(df: DataFrame, path: str, epoch: int) -> None:
+    """Append ``df`` to the Parquet table at ``path`` as its part ``epoch``.
+
+    An empty part is not written, and a part that an earlier attempt completed
+    is left as it is, so a load that is run again adds nothing twice.
+    """
+    part = f"{path}/{EPOCH_COLUMN}={epoch}"
+    if not committed(df.sparkSession, part) and not df.isEmpty():
+        df.write.mode("overwrite").parquet(part)
+
+
+def _new_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a folder of its own below ``path``; its location."""
+    version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    return version
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Fully replace a Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new version of the table below ``path`` and return a scan of it."""
+    return df.sparkSession.read.schema(df.schema).parquet(_new_version(df, path))
 
 
 def publish(df: DataFrame, spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    """Create the namespace if missing, fully replace the managed table
-    ``namespace.name`` and return a scan of it."""
+    """Write a new version of ``namespace.name``, point the catalog to it and
+    return a scan of this version, whatever is published later."""
+    version = _new_version(df, f"{table_root(spark).rstrip('/')}/{namespace}.db/{name}")
+    table = f"`{namespace}`.`{name}`"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    location = f"{table_root(spark).rstrip('/')}/{namespace}.db/{name}"
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", location)
-        .saveAsTable(f"`{namespace}`.`{name}`")
-    )
-    return spark.table(f"`{namespace}`.`{name}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{version}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def table_root(spark: SparkSession) -> str:
-    """Folder holding published tables: the session's warehouse directory.
-
-    Tables are written with an explicit location so that a rebuild replaces
-    a table's files even when the catalog has forgotten the table (as an
-    in-memory catalog does between sessions).
-    """
+    """Folder holding published tables: the session's warehouse directory."""
     return spark.conf.get("spark.sql.warehouse.dir")
 
 

@@ -45,6 +45,16 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def newest_part(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The part with the highest number of a table whose parts each hold a
+    complete state; no rows if there is none yet."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    parts = {f.rsplit("/", 2)[-2] for f in spark.read.parquet(path).inputFiles()}
+    newest = max(parts, key=lambda part: int(part.split("=")[1]))
+    return spark.read.schema(ddl).parquet(f"{path}/{newest}")
+
+
 def read_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Load newline-delimited JSON under a fixed schema; a malformed record
     fails the load instead of becoming a row of NULLs."""

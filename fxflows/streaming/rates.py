@@ -1,10 +1,10 @@
 """Restartable loads of landed rate responses, and the current rate table.
 
-Responses land as rows (payload_id, fetched_at, request, body) in Parquet
-files.  Each micro-batch flattens its responses, adds the exact peg rows,
-checks the required fields and appends; responses that give no rows, or that
-asked for period means, are refused and kept aside.  Output folders are named
-after the epoch and overwritten, so a re-run batch replaces its own output.
+Responses land as rows (payload_id, fetched_at, request, body).  Each response
+is loaded once, known by its id: its records are flattened, the exact peg rows
+added, the required fields checked and the rows appended in numbered parts.
+Responses that give no rows, or that asked for period means, are refused and
+kept aside.
 
 A second stream keeps one current rate per day and currency in Spark's state
 store: the maximum of (fetched_at, rate) per key is exactly "newest fetch
@@ -23,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fxflows import schemas
 from fxflows.config import DEFAULT, Settings
 from fxflows.sources import rate_feed
-from fxflows.sources.sinks import enforce_required
-from fxflows.sources.tables import committed, folder_exists
+from fxflows.sources.sinks import EPOCH_COLUMN, append_table, enforce_required
+from fxflows.sources.tables import folder_exists
+from fxflows.streaming.once import load_once
 
-EPOCH_COLUMN = "ingest_epoch"
 RATE_COLUMNS = ["rate_date", "base_currency", "quote_currency", "rate", "fetched_at"]
 
 
@@ -38,9 +38,6 @@ class RateIngest:
     raw_dir: str
     refused_dir: str
     checkpoint_dir: str
-    landing_glob: str | None = None
-    # Bounds each micro-batch (and the per-file verdicts it broadcasts).
-    max_files_per_trigger: int | None = 64
 
 
 def response_rows(responses: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
@@ -57,46 +54,25 @@ def response_rows(responses: DataFrame, settings: Settings = DEFAULT) -> tuple[D
 
 def load_response_batch(batch: DataFrame, epoch: int, raw_dir: str, refused_dir: str,
                         settings: Settings = DEFAULT) -> None:
-    """Append one micro-batch of responses for ``epoch``; never an empty write.
-
-    An output already committed by an earlier attempt of the same epoch (a
-    batch re-run after a crash) is left as it is, so downstream streams never
-    see its files twice under new names.
-    """
-    raw_out = f"{raw_dir}/{EPOCH_COLUMN}={epoch}"
-    refused_out = f"{refused_dir}/{EPOCH_COLUMN}={epoch}"
-    spark = batch.sparkSession
+    """Append the rows of some responses as part ``epoch``, and keep the refused ones aside."""
     batch = batch.persist()
+    rows, refused = response_rows(batch, settings)
+    rows = rows.persist()
     try:
-        rows, refused = response_rows(batch, settings)
-        rows = rows.persist()
-        if not committed(spark, refused_out) and not refused.isEmpty():
-            refused.write.mode("overwrite").parquet(refused_out)
-        if not committed(spark, raw_out) and not rows.isEmpty():
-            enforce_required(rows, schemas.REQUIRED_RATE_FIELDS)
-            rows.write.mode("overwrite").parquet(raw_out)
-        rows.unpersist()
+        append_table(refused, refused_dir, epoch)
+        enforce_required(rows, schemas.REQUIRED_RATE_FIELDS)
+        append_table(rows, raw_dir, epoch)
     finally:
+        rows.unpersist()
         batch.unpersist()
 
 
-def ingest_rate_feed(spark: SparkSession, plan: RateIngest, settings: Settings = DEFAULT) -> StreamingQuery:
-    """Start the load of landed responses (``availableNow``); await it."""
-    reader = spark.readStream.schema(schemas.RATE_PAYLOADS)
-    if plan.landing_glob:
-        reader = reader.option("pathGlobFilter", plan.landing_glob)
-    if plan.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", plan.max_files_per_trigger)
-    stream = reader.parquet(plan.landing_dir)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        load_response_batch(batch, epoch, plan.raw_dir, plan.refused_dir, settings)
-
-    return (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{plan.checkpoint_dir}/ingest")
-        .trigger(availableNow=True)
-        .start()
+def ingest_rate_feed(spark: SparkSession, plan: RateIngest, settings: Settings = DEFAULT) -> None:
+    """Load the landed responses that were not loaded before."""
+    landed = spark.read.schema(schemas.RATE_PAYLOADS).parquet(plan.landing_dir)
+    load_once(
+        spark, landed, "payload_id", f"{plan.checkpoint_dir}/ingest",
+        lambda rows, epoch: load_response_batch(rows, epoch, plan.raw_dir, plan.refused_dir, settings),
     )
 
 
@@ -121,13 +97,11 @@ def current_rates_stream(spark: SparkSession, raw_dir: str, current_dir: str, ch
     """Keep the latest rate per (rate_date, quote_currency) as rows arrive.
 
     Codes are upper-cased, only the base currency is kept and NULL rates are
-    dropped before the choice.  Each trigger replaces the current-rate table.
-    Before anything has been loaded the table is written empty and no stream
-    is started (None is returned).
+    dropped before the choice.  Each trigger writes the whole current-rate table as a
+    new part; ``newest_part`` reads the latest.  Before anything has been loaded
+    no stream is started and None is returned.
     """
     if not folder_exists(spark, raw_dir):
-        if not folder_exists(spark, current_dir):
-            spark.createDataFrame([], CURRENT_SCHEMA).write.mode("overwrite").parquet(current_dir)
         return None
     rows = spark.readStream.schema(f"{schemas.RAW_RATES}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
     clean = rows.where(F.col("rate").isNotNull()).select(
@@ -148,7 +122,7 @@ def current_rates_stream(spark: SparkSession, raw_dir: str, current_dir: str, ch
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(current_dir)
+        batch.write.mode("overwrite").parquet(f"{current_dir}/{EPOCH_COLUMN}={epoch}")
 
     return (
         current.writeStream.outputMode("complete")

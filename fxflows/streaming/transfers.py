@@ -1,15 +1,9 @@
-"""Restartable loads of landed transfer files, and running corridor totals.
-
-The landing source is a folder of Parquet files with the landing table's
-columns (one row per line of a landed NDJSON file).  A landed file arrives
-whole in one source file, so each micro-batch holds complete files and can
-judge them: ``foreachBatch`` parses every line, refuses a file with any bad
-line, appends the accepted rows and quarantines the refused lines.
-
-Each micro-batch writes into a folder named after its epoch, with overwrite:
-a batch re-run after a failure replaces its own output instead of adding to
-it, and the checkpoint records which source files were consumed, so a restart
-loads each file exactly once.
+"""Restartable loads of landed transfer files, and running totals over them.
+
+The landing table has one row per line of a landed NDJSON file.  Each landed
+file is loaded once, judged over all its lines: a file with any bad line is
+refused whole and quarantined.  Accepted rows are appended in numbered parts,
+which the running totals read as a stream.
 """
 
 from __future__ import annotations
@@ -25,74 +19,44 @@ from fxflows.config import DEFAULT, Settings
 from fxflows.functions import money
 from fxflows.operators import marts, staging, star
 from fxflows.sources import landing
-from fxflows.sources.tables import committed, folder_exists
-
-EPOCH_COLUMN = "ingest_epoch"
-
+from fxflows.sources.sinks import EPOCH_COLUMN, append_table
+from fxflows.sources.tables import folder_exists
+from fxflows.streaming.once import load_once
 
 @dataclass(frozen=True)
 class TransferIngest:
-    """Locations of one transfer load: the landing folder (with an optional
-    file-name glob), the appended raw rows, the quarantine and the
-    checkpoint."""
+    """Locations of one transfer load: the landing table (a file or a folder),
+    the appended raw rows, the quarantine and the ledger of loaded files."""
 
     landing_dir: str
     raw_dir: str
     quarantine_dir: str
     checkpoint_dir: str
-    landing_glob: str | None = None
-    # Bounds each micro-batch (and the per-file verdicts it broadcasts).
-    max_files_per_trigger: int | None = 64
-
-
-def landing_stream(spark: SparkSession, landing_dir: str, glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed lines under the landing table's fixed schema."""
-    reader = spark.readStream.schema(schemas.TRANSFER_LANDING)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
 
 
 def load_landed_batch(batch: DataFrame, epoch: int, raw_dir: str, quarantine_dir: str) -> None:
-    """Judge the files of one micro-batch and write the outcome for ``epoch``.
-
-    Empty outputs are not written.  An output already committed by an
-    earlier attempt of the same epoch (a batch re-run after a crash) is left
-    as it is, so streams reading the appended rows never see its files twice
-    under new names.
-    """
-    raw_out = f"{raw_dir}/{EPOCH_COLUMN}={epoch}"
-    quarantine_out = f"{quarantine_dir}/{EPOCH_COLUMN}={epoch}"
-    spark = batch.sparkSession
+    """Judge whole landed files and append the outcome as part ``epoch``."""
     lines = batch.dropDuplicates(["file_name", "line_no"])
     parsed = landing.parse_lines(lines).persist()
     try:
-        verdicts = landing.file_verdicts(parsed)
-        loaded, refused = landing.split_by_verdict(parsed, verdicts)
-        if not committed(spark, quarantine_out) and not refused.isEmpty():
-            refused.write.mode("overwrite").parquet(quarantine_out)
-        if not committed(spark, raw_out) and not loaded.isEmpty():
-            loaded.write.mode("overwrite").parquet(raw_out)
+        loaded, refused = landing.split_by_verdict(parsed, landing.file_verdicts(parsed))
+        append_table(refused, quarantine_dir, epoch)
+        append_table(loaded, raw_dir, epoch)
     finally:
         parsed.unpersist()
 
 
-def ingest_transfer_batches(spark: SparkSession, plan: TransferIngest) -> StreamingQuery:
-    """Start the load; with ``availableNow`` it consumes what has landed and
-    stops.  Await the returned query."""
-    stream = landing_stream(spark, plan.landing_dir, plan.landing_glob, plan.max_files_per_trigger)
+def ingest_transfer_batches(spark: SparkSession, plan: TransferIngest) -> None:
+    """Load the landed files that were not loaded before.
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        load_landed_batch(batch, epoch, plan.raw_dir, plan.quarantine_dir)
-
-    return (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{plan.checkpoint_dir}/ingest")
-        .trigger(availableNow=True)
-        .start()
+    A file is judged over the lines that have landed when it is first seen, in
+    whatever parts of the table they lie; lines that are added to it later are
+    not loaded.
+    """
+    landed = spark.read.schema(schemas.TRANSFER_LANDING).parquet(plan.landing_dir)
+    load_once(
+        spark, landed, "file_name", f"{plan.checkpoint_dir}/ingest",
+        lambda rows, epoch: load_landed_batch(rows, epoch, plan.raw_dir, plan.quarantine_dir),
     )
 
 
@@ -117,13 +81,11 @@ def corridor_totals_stream(
     """Running successful transfers and volume per (source, destination)
     over the appended rows, kept in the stream's state store across restarts.
 
-    Each trigger replaces the totals table with the complete current totals.
-    Before anything has been loaded the totals table is written empty and no
-    stream is started (None is returned).
+    Each trigger writes the complete current totals as a new part of the totals
+    table; ``newest_part`` reads the latest.  Before anything has been loaded no
+    stream is started and None is returned.
     """
     if not folder_exists(spark, raw_dir):
-        if not folder_exists(spark, totals_dir):
-            spark.createDataFrame([], TOTALS_SCHEMA).write.mode("overwrite").parquet(totals_dir)
         return None
     rows = spark.readStream.schema(f"{schemas.RAW_TRANSFERS}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
     totals = (
@@ -133,7 +95,7 @@ def corridor_totals_stream(
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_dir)
+        batch.write.mode("overwrite").parquet(f"{totals_dir}/{EPOCH_COLUMN}={epoch}")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -160,13 +122,11 @@ def channel_costs_stream(
 
     Rows are staged and joined to the (static, broadcast) dimensions as they
     arrive; the state store keeps per-group counts and exact decimal sums, and
-    the means are computed from them at each trigger, which replaces the
-    table.  Before anything has been loaded the table is written empty and no
-    stream is started (None is returned).
+    the means are computed from them at each trigger, which writes a new part of
+    the table.  Before anything has been loaded no stream is started and None is
+    returned.
     """
     if not folder_exists(spark, raw_dir):
-        if not folder_exists(spark, costs_dir):
-            spark.createDataFrame([], CHANNEL_COSTS_SCHEMA).write.mode("overwrite").parquet(costs_dir)
         return None
     rows = spark.readStream.schema(f"{schemas.RAW_TRANSFERS}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
     # Channel costs do not use the rate, so no rate lookup is joined.
@@ -187,7 +147,7 @@ def channel_costs_stream(
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(costs_dir)
+        batch.write.mode("overwrite").parquet(f"{costs_dir}/{EPOCH_COLUMN}={epoch}")
 
     return (
         costs.writeStream.outputMode("complete")

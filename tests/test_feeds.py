@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from fxflows import schemas
 from fxflows.config import DEFAULT
 from fxflows.operators import indicators
+from fxflows.sources.tables import newest_part
 from fxflows.sources import indicator_feed, rate_feed
 from fxflows.streaming import rates as rate_stream
 
@@ -83,12 +84,12 @@ def test_rate_stream_replay_adds_nothing_and_keeps_newest(spark, scratch, payloa
     plan = rate_stream.RateIngest(landing_dir=f"{root}/landing", raw_dir=f"{root}/raw",
                                   refused_dir=f"{root}/refused", checkpoint_dir=f"{root}/chk")
     payloads.write.parquet(f"{plan.landing_dir}/part=1")
-    rate_stream.ingest_rate_feed(spark, plan).awaitTermination()
+    rate_stream.ingest_rate_feed(spark, plan)
     n = rate_stream.read_appended(spark, plan.raw_dir).count()
-    rate_stream.ingest_rate_feed(spark, plan).awaitTermination()
+    rate_stream.ingest_rate_feed(spark, plan)
     assert rate_stream.read_appended(spark, plan.raw_dir).count() == n
     rate_stream.current_rates_stream(spark, plan.raw_dir, f"{root}/current", plan.checkpoint_dir).awaitTermination()
-    current = {(r["rate_date"], r["quote_currency"]): r for r in spark.read.parquet(f"{root}/current").collect()}
+    current = {(r["rate_date"], r["quote_currency"]): r for r in newest_part(spark, f"{root}/current", rate_stream.CURRENT_SCHEMA).collect()}
     # Payload 7 (fetched last) wins day 2; a lower-case code is upper-cased.
     assert current[(date(2027, 1, 2), "NGN")]["rate"] == Decimal("1550")
     assert current[(date(2027, 1, 5), "NGN")]["rate"] == Decimal("1560")

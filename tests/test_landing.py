@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from fxflows import schemas
+from fxflows.sources.tables import newest_part
 from fxflows.sources import landing
 from fxflows.streaming import transfers as transfer_stream
 
@@ -77,15 +78,15 @@ def test_stream_loads_each_file_once_across_a_restart(spark, scratch):
     first = {k: FILES[k] for k in ("good.json", "truncated.json")}
     second = {"later.json": [record("l1"), record("l2", status="FAILED")]}
     spark.createDataFrame(landing_rows(first), schemas.TRANSFER_LANDING).write.parquet(f"{plan.landing_dir}/part=1")
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     assert transfer_stream.read_loaded(spark, plan.raw_dir).count() == 4
     # Restart with nothing new: nothing is loaded again.
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     assert transfer_stream.read_loaded(spark, plan.raw_dir).count() == 4
     # A new file arrives; the restarted stream loads only that file.
     spark.createDataFrame(landing_rows(second, batch0=500), schemas.TRANSFER_LANDING).write.parquet(
         f"{plan.landing_dir}/part=2")
-    transfer_stream.ingest_transfer_batches(spark, plan).awaitTermination()
+    transfer_stream.ingest_transfer_batches(spark, plan)
     loaded = transfer_stream.read_loaded(spark, plan.raw_dir)
     assert sorted(r["transfer_id"] for r in loaded.collect()) == ["g1", "g2", "g3", "g4", "l1", "l2"]
     quarantined = spark.read.parquet(plan.quarantine_dir)
@@ -93,13 +94,13 @@ def test_stream_loads_each_file_once_across_a_restart(spark, scratch):
 
     totals_dir = f"{root}/totals"
     transfer_stream.corridor_totals_stream(spark, plan.raw_dir, totals_dir, plan.checkpoint_dir).awaitTermination()
-    totals = {(r["source_country"], r["dest_country"]): r for r in spark.read.parquet(totals_dir).collect()}
+    totals = {(r["source_country"], r["dest_country"]): r for r in newest_part(spark, totals_dir, transfer_stream.TOTALS_SCHEMA).collect()}
     assert totals[("Mali", "Senegal")]["transfers"] == 4
     assert totals[("Mali", "Côte d'Ivoire")]["transfers"] == 1
 
     costs_dir = f"{root}/channel_costs"
     transfer_stream.channel_costs_stream(spark, plan.raw_dir, costs_dir, plan.checkpoint_dir).awaitTermination()
-    costs = {(r["channel"], r["dest_zone"]): r for r in spark.read.parquet(costs_dir).collect()}
+    costs = {(r["channel"], r["dest_zone"]): r for r in newest_part(spark, costs_dir, transfer_stream.CHANNEL_COSTS_SCHEMA).collect()}
     # Successful card transfers to zoned countries: 1000 x 3 and 2500, fee 20
     # each (fee rates 2, 2, 2 and 0.8 percent); the misspelled country has no zone.
     carte = costs[("carte", "UEMOA")]
