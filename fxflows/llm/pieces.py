@@ -25,6 +25,9 @@ from fxflows.llm import words as w
 SPACE = "▁"
 #: Words whose best pieces a worker remembers.
 REMEMBERED = 3_000_000
+#: Scores are whole numbers of this part of a unit of log-probability.  Their sums
+#: are exact, so equal paths tie and the search goes straight through them.
+STEP = 2.0**-20
 #: How much less likely a spelled-out byte is than the rarest piece.
 BYTE_COST = 10.0
 
@@ -50,7 +53,7 @@ class Lattice:
         self.names = [model.id_to_piece(i).replace(SPACE, " ") for i in range(model.vocab_size())]
         if any(re.search("[^ ] ", self.names[i]) for i in plain):
             raise ValueError("the model has pieces that reach over the end of a word")
-        self.pieces = {self.names[i]: (i, -math.log(rank + 2)) for rank, i in enumerate(plain)}
+        self.pieces = {self.names[i]: (i, round(-math.log(rank + 2) / STEP)) for rank, i in enumerate(plain)}
         # A tree of characters; a piece that ends at a node is kept under "".
         self.tree: dict = {}
         self.longest = max(map(len, self.pieces))
@@ -61,7 +64,7 @@ class Lattice:
             node[""] = piece
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
-        self.rare = -math.log(len(plain) + 2) - BYTE_COST
+        self.rare = round((-math.log(len(plain) + 2) - BYTE_COST) / STEP)
 
     def edges(self, word: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
         """The pieces that fit somewhere in ``word``, by place: start, end, score, ids."""
@@ -84,7 +87,7 @@ class Lattice:
     @staticmethod
     def forward(edges: list, size: int) -> tuple[list[float], list]:
         """Best score up to each place, and the piece that it ends with."""
-        ahead, back = [0.0] + [-math.inf] * size, [None] * (size + 1)
+        ahead, back = [0] + [-math.inf] * size, [None] * (size + 1)
         for edge in edges:
             score = ahead[edge[0]] + edge[2]
             if score > ahead[edge[1]]:
@@ -95,23 +98,23 @@ class Lattice:
         """Ids and score of the best path, and how much worse the second best is."""
         edges, size = self.edges(word), len(word)
         ahead, back = self.forward(edges, size)
-        path, at = [], size
+        path, taken, at = [], {}, size
         while at:
             path.append(back[at])
-            at = back[at][0]
+            taken[at] = at = back[at][0]
         # The second best path has a piece that the best has not; behind[i] is
         # the best score from i to the end.
-        behind, second = [-math.inf] * size + [0.0], -math.inf
+        behind, second = [-math.inf] * size + [0], -math.inf
         for edge in reversed(edges):
             start, end, score, _ = edge
             score += behind[end]
             if score > behind[start]:
                 behind[start] = score
-            if ahead[start] + score > second and edge not in path:
+            if ahead[start] + score > second and taken.get(end) != start:
                 second = ahead[start] + score
         return tuple([i for edge in reversed(path) for i in edge[3]]), ahead[-1], ahead[-1] - second
 
-    def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+    def n_best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """Up to ``n`` best paths as (score, ids), best first."""
         edges, tick, out = self.edges(word), count(), []
         ahead, _ = self.forward(edges, len(word))
@@ -119,7 +122,7 @@ class Lattice:
         for edge in edges:
             ends.setdefault(edge[1], []).append(edge)
         # Of equal scores, the path that is nearest to the start goes first.
-        agenda = [(-ahead[-1], len(word), next(tick), 0.0, None)]
+        agenda = [(-ahead[-1], len(word), next(tick), 0, None)]
         while agenda and len(out) < n:
             _, at, _, done, path = heapq.heappop(agenda)
             if not at:
@@ -196,7 +199,7 @@ class Encoder:
         ends = np.concatenate([[0], np.cumsum(size)])
         flat = np.arange(ends[-1]) + np.repeat(self.first[rows] - ends[:-1], size)
         ids = pa.ListArray.from_arrays(pa.array(ends[words.first].astype(np.int32)), pa.array(self.ids[flat]))
-        scores = np.add.reduceat(np.append(self.score[rows], 0.0), words.first[:-1]) * (words.count > 0)
+        scores = np.add.reduceat(np.append(self.score[rows], 0.0), words.first[:-1]) * (words.count > 0) * STEP
         others = [
             self._others(words, a, b, self.cost[rows[a:b]], size, ends, score, n)
             for a, b, score in zip(words.first[:-1].tolist(), words.first[1:].tolist(), scores.tolist())
@@ -207,13 +210,13 @@ class Encoder:
         """Words are cut independently, so a path among the ``n`` best can only
         differ from the best at the n - 1 words whose second cut costs least."""
         near = np.argpartition(cost, n - 2)[: n - 1] if 2 <= n <= len(cost) else np.arange(len(cost) if n > 1 else 0)
-        paths: list[tuple[float, tuple]] = [(0.0, ())]
+        paths: list[tuple[int, tuple]] = [(0, ())]
         for i in sorted(near.tolist()):
             ways = self.lattice.n_best(words.text(a + i, a + i + 1).decode("utf-8"), n)
             mixed = [(loss + ways[0][0] - s, (*changes, (a + i, cut)) if k else changes) for loss, changes in paths for k, (s, cut) in enumerate(ways)]
             paths = heapq.nsmallest(n, mixed, key=lambda p: p[0])
         return [
-            {"score": score - loss, "changes": [{"at": int(ends[i] - ends[a]), "size": int(size[i]), "ids": cut} for i, cut in changes]}
+            {"score": score - loss * STEP, "changes": [{"at": int(ends[i] - ends[a]), "size": int(size[i]), "ids": cut} for i, cut in changes]}
             for loss, changes in paths[1:]
         ]
 

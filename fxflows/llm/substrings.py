@@ -30,7 +30,8 @@ WINDOW = 35
 
 
 def _anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``key`` and ``print`` of the k-grams that stand for the windows of each text."""
+    """The k-grams that stand for the windows of each text, once a text (``key``,
+    ``print``) with how often it has them (``n``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,9 +40,15 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
                 words = w.split(part)
                 found = w.winnow(words, w.word_hashes(words), window)
                 text = np.searchsorted(words.first, found.at, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(keys[row + text]), pa.array(found.print.view(np.int64))], ["key", "print"])
+                order = np.lexsort((found.print, text))
+                text, prints = text[order], found.print[order]
+                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.append(True, prints[1:] != prints[:-1])[: len(text)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[row + text[new]]), pa.array(prints[new].view(np.int64)), pa.array(np.diff(new, append=len(text)))],
+                    ["key", "print", "n"],
+                )
 
-    return texts.select("key", "text").mapInArrow(run, "key bigint, print bigint")
+    return texts.select("key", "text").mapInArrow(run, "key bigint, print bigint, n bigint")
 
 
 def _suffixes(texts: DataFrame, window: int) -> DataFrame:
@@ -154,7 +161,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "copies",
     )
     anchors = _anchors(texts, window)
-    again = anchors.groupBy("print").count().where("count > 1").select("print")
+    again = anchors.groupBy("print").agg(F.sum("n").alias("n")).where("n > 1").select("print")
     prints = stored(
         anchors.join(again, "print", "left_semi")
         .groupBy("key")
