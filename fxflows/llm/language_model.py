@@ -58,7 +58,7 @@ def _counted(texts: DataFrame, name: str, keys) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in w.slices(batch.column(0), 2 * w.SLICE_BYTES):
+            for _, part in w.slices(batch.column(0)):
                 key, n = np.unique(keys(*_tokens(part)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
