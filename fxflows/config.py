@@ -40,9 +40,6 @@ class Settings:
     freshness_error_hours: float = 48.0
     seed: int = 42
     namespace: str = "fxflows"
-    # Rates are broadcast to the transfers only below this many rows; above
-    # it the join shuffles both sides on (currency, day).
-    rate_broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT = Settings()

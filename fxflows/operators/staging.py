@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT, Settings
-from fxflows.operators.joins import broadcast_if_small
 
 TRANSFER_COLUMNS = [
     "transfer_id", "transfer_date", "transfer_time", "source_country",
@@ -73,23 +72,19 @@ def latest_rates(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def rated_transfers(
-    transfers: DataFrame, rates: DataFrame, settings: Settings = DEFAULT, rates_source: DataFrame | None = None
-) -> DataFrame:
+def rated_transfers(transfers: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach the rate of the destination currency on the exact day of sending.
 
     Left join on (dest_currency, transfer_date): a weekend, a gap or an unknown
     code gives a NULL rate; there is no nearest-day fallback.  The rate side is
-    one row per day and currency; it is broadcast when its counted size allows
-    and otherwise both sides are shuffled on the key.  ``rates_source`` (the
-    raw rates the lookup was deduplicated from) bounds its size cheaply.
+    one row per day and currency, which Spark broadcasts while it is below
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
     lookup = rates.select(
         F.col("quote_currency").alias("_quote"),
         F.col("rate_date").alias("_day"),
         F.col("rate").alias("market_rate"),
     )
-    lookup = broadcast_if_small(lookup, settings.rate_broadcast_max_rows, rates_source)
     joined = transfers.join(
         lookup,
         (transfers["dest_currency"] == lookup["_quote"])

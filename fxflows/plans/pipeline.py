@@ -64,7 +64,7 @@ class Pipeline:
 
     @cached_property
     def rated_transfers(self) -> DataFrame:
-        return staging.rated_transfers(self.clean_transfers, self.latest_rates, self.settings, self.raw_rates)
+        return staging.rated_transfers(self.clean_transfers, self.latest_rates)
 
     @cached_property
     def fact_transfers(self) -> DataFrame:

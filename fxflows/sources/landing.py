@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxflows.operators.joins import broadcast_if_small
-
 # Text fields of a landed transfer, in table order; transfer_time may be
 # missing or NULL, the others are required.
 TEXT_FIELDS = (
@@ -117,22 +115,16 @@ def landing_load_audit(landing: DataFrame) -> DataFrame:
     """Per landed file: lines, bad lines, rows loaded and the verdict.
 
     Rows equal in (file_name, line_no) are copies of one line and count once.
+    Lines are judged before copies are dropped, so their text is not shuffled.
     """
-    lines = landing.dropDuplicates(["file_name", "line_no"])
-    return file_verdicts(parse_lines(lines))
-
-
-# Verdicts (one short row per file) are broadcast back to the lines up to this
-# many files; beyond it the join shuffles on the file name, and adaptive skew
-# handling splits a file that holds a large share of the lines.
-VERDICT_BROADCAST_MAX_FILES = 1_000_000
+    judged = parse_lines(landing).select("file_name", "line_no", "batch_id", "landed_at", "is_blank", "is_bad")
+    return file_verdicts(judged.dropDuplicates(["file_name", "line_no"]))
 
 
 def split_by_verdict(parsed: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to load (non-blank lines of accepted files) and lines to
     quarantine (all non-blank lines of refused files, flagged)."""
     status = verdicts.select(F.col("file_name").alias("_file"), F.col("status").alias("_status"))
-    status = broadcast_if_small(status, VERDICT_BROADCAST_MAX_FILES)
     tagged = parsed.join(status, parsed["file_name"] == status["_file"], "inner")
     content = tagged.where(~F.col("is_blank"))
     loaded = content.where(F.col("_status") == "accepted").select(*LANDED_ROW_COLUMNS)
@@ -146,22 +138,13 @@ def redelivered_batches(landing: DataFrame, raw_transfers: DataFrame) -> DataFra
     """Landed batches delivered under more than one file name or already in
     the raw table: files, whether and how many raw rows, landed lines.
 
-    The landed batch list is small and broadcast; the raw table is filtered to
-    those batches by a semi join before it is counted.
+    Both tables are counted before they meet, so each task of the raw table
+    sends one row per batch, and no line text is shuffled.
     """
-    lines = landing.dropDuplicates(["file_name", "line_no"])
-    landed = lines.groupBy("batch_id").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_if(~is_blank(F.col("line"))).alias("landed_lines"),
-    )
-    ids = broadcast_if_small(landed.select(F.col("batch_id").alias("_batch")), VERDICT_BROADCAST_MAX_FILES)
-    in_raw = (
-        raw_transfers.select("batch_id")
-        .join(ids, F.col("batch_id") == F.col("_batch"), "left_semi")
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("_raw_rows"))
-        .withColumnRenamed("batch_id", "_rb")
-    )
+    lines = landing.select("batch_id", "file_name", "line_no", is_blank(F.col("line")).alias("is_blank"))
+    files = lines.dropDuplicates(["file_name", "line_no"]).groupBy("batch_id", "file_name").agg(F.count_if(~F.col("is_blank")).alias("lines"))
+    landed = files.groupBy("batch_id").agg(F.count("file_name").alias("files"), F.sum("lines").alias("landed_lines"))
+    in_raw = raw_transfers.groupBy(F.col("batch_id").alias("_rb")).agg(F.count(F.lit(1)).alias("_raw_rows"))
     joined = landed.join(in_raw, landed["batch_id"] == in_raw["_rb"], "left")
     raw_rows = F.coalesce(F.col("_raw_rows"), F.lit(0)).cast("bigint")
     return joined.where((F.col("files") > 1) | (raw_rows > 0)).select(

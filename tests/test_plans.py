@@ -9,8 +9,10 @@ import re
 
 import pytest
 
-from fxflows.operators import marts
+from fxflows.operators import marts, quality
 from fxflows.plans.pipeline import Pipeline
+from fxflows.sources import landing
+from fxflows.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -54,9 +56,34 @@ def test_only_needed_columns_are_read(spark, small_dir):
 
 
 def test_rate_join_beyond_the_broadcast_limit_gives_the_same_rows(spark, small_dir):
-    from fxflows.config import Settings
+    def rows():
+        rated = Pipeline(spark, small_dir).rated_transfers
+        return "SortMergeJoin" in plan_text(rated), sorted(map(str, rated.collect()))
 
-    broadcast = Pipeline(spark, small_dir).rated_transfers
-    shuffled = Pipeline(spark, small_dir, settings=Settings(rate_broadcast_max_rows=1)).rated_transfers
-    assert broadcast.count() == shuffled.count()
-    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    broadcast = rows()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = rows()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert (broadcast[0], shuffled[0]) == (False, True)
+    assert broadcast[1] == shuffled[1]
+
+
+def shuffled_columns(df) -> list[str]:
+    """What each shuffle of the plan takes in."""
+    details = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+    assert details
+    return details
+
+
+def test_landing_reports_shuffle_no_line_text(spark, small_dir):
+    landed = read_table(spark, small_dir, "transfer_landing")
+    raw = read_table(spark, small_dir, "raw_transfers")
+    for report in (landing.landing_load_audit(landed), landing.redelivered_batches(landed, raw)):
+        assert not any(re.search(r"\bline#|first\(line\b", columns) for columns in shuffled_columns(report))
+
+
+def test_repeated_ids_take_one_shuffle(spark, small_dir):
+    assert len(shuffled_columns(quality.duplicate_transfer_ids(read_table(spark, small_dir, "raw_transfers")))) == 1
