@@ -34,7 +34,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove chunks of lines that stand in an earlier document."""
+    """Remove runs of lines that stand in an earlier document."""
     kept = lines.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

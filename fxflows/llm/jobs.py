@@ -32,7 +32,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and digest of what is left of every document without repeated chunks of lines."""
+    """Lines and digest of what is left of every document without repeated runs of lines."""
     kept = lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
     return kept.select(
         "doc_id", F.size(F.split("text", "\n", -1)).cast("bigint").alias("n_lines"), F.sha2("text", 256).alias("kept_sha256")

@@ -1,10 +1,10 @@
 """Remove multi-line passages that recur across documents.
 
-Each text is cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines says so.  Borders depend on the lines around them alone, so
-the same passage is cut the same way wherever it stands.  Chunks of two or more
-lines are counted over the corpus by hash, compared byte by byte with the first
-occurrence, and removed everywhere else.  Built-in functions only.
+Every two neighbouring lines of a text are one pair.  Pairs are counted over
+the corpus by hash and compared byte by byte with their first occurrence, and
+the lines of all others are removed.  A shared run of lines is covered by its
+pairs from its first line to its last, so it goes whole, however short it is
+and wherever it stands.  Built-in functions only.
 """
 
 from __future__ import annotations
@@ -14,36 +14,26 @@ from pyspark.sql import functions as F
 
 from fxflows.llm.storage import row_key, stored
 
-#: Lines in the rolling hash, and one border in how many line ends.
-ROLL = 2
-SPREAD = 3
 
-
-def _chunks(hashes: Column) -> Column:
-    """Chunks of two or more lines as (start, size, hash); ``start`` counts from 1."""
-    n = F.size(hashes)
-    ends = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda i: (i == n) | (F.pmod(F.xxhash64(*(F.get(hashes, F.greatest(F.lit(0), i - 1 - b)) for b in range(ROLL))), F.lit(SPREAD)) == 0),
-    )
-    starts = F.concat(F.array(F.lit(1)), F.transform(ends, lambda i: i + 1))
-    spans = F.transform(ends, lambda end, k: F.struct(F.get(starts, k).alias("start"), (end - F.get(starts, k) + 1).alias("size")))
+def _pairs(lines: Column) -> Column:
+    """Each line that holds text with the next such line and the blank ones
+    between them, as (start, size, hash); ``start`` counts from 1."""
+    full = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(r"\S"), i + 1)), lambda i: i.isNotNull())
+    spans = F.zip_with(full, F.slice(full, 2, F.greatest(F.size(full), F.lit(1))), lambda a, b: F.struct(a.alias("start"), (b - a + 1).alias("size")))
     return F.transform(
-        F.filter(spans, lambda s: s["size"] > 1),
-        lambda s: F.struct(s["start"].alias("start"), s["size"].alias("size"), F.xxhash64(F.slice(hashes, s["start"], s["size"])).alias("hash")),
+        F.filter(spans, lambda s: s["size"].isNotNull()),
+        lambda s: F.struct(s["start"].alias("start"), s["size"].alias("size"), F.xxhash64(F.slice(lines, s["start"], s["size"])).alias("hash")),
     )
 
 
 def _kept_lines(lines: Column, gone: Column) -> Column:
-    """``lines`` without the spans in ``gone``, which do not overlap."""
-    gone = F.array_sort(gone)
-    begins = F.concat(F.array(F.lit(1)), F.transform(gone, lambda g: g["start"] + g["size"]))
-    ends = F.concat(F.transform(gone, lambda g: g["start"]), F.array(F.size(lines) + 1))
-    return F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a, b - a)))
+    """``lines`` without those in the spans in ``gone``, which may overlap."""
+    numbers = F.flatten(F.transform(gone, lambda g: F.sequence(g["start"], g["start"] + g["size"] - 1)))
+    return F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), numbers), lambda i: F.get(lines, i - 1))
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where texts repeat a chunk of lines that stands elsewhere first.
+def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Where texts repeat a pair of lines that stands elsewhere first.
 
     Returns ``key`` (see ``row_key``) and ``gone``, the spans of lines as
     (start, size), for each text that has any.  The first occurrence is the one
@@ -52,15 +42,14 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.where(F.col(text_col).contains("\n")).select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.split(F.col(text_col), "\n", -1).alias("lines")
     )
-    hashed = texts.select("id", "key", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    chunks = hashed.select("id", "key", F.explode(_chunks(F.col("hashes"))).alias("c")).select("id", "key", "c.*")
+    pairs = texts.select("id", "key", F.explode(_pairs(F.col("lines"))).alias("p")).select("id", "key", "p.*")
     again = (
-        chunks.groupBy("hash")
+        pairs.groupBy("hash")
         .agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first"))
         .where("n > 1")
         .select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start"))
     )
-    marks = chunks.join(again, "hash").select(
+    marks = pairs.join(again, "hash").select(
         "key", "start", "size", "hash", ((F.col("key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))).alias("is_first")
     )
     marks = stored(marks.groupBy("key").agg(F.collect_set(F.struct("start", "size", "hash", "is_first")).alias("marks")), "line-marks")
@@ -69,22 +58,23 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("key", "lines", F.explode("marks").alias("m"))
         .select("key", "m.*", F.array_join(F.slice("lines", F.col("m.start"), F.col("m.size")), "\n").alias("body"))
     )
-    found = stored(found, "line-chunks")
+    found = stored(found, "line-pairs")
     first = found.where("is_first").select("hash", "body").distinct()
     same = found.where("not is_first").join(first, ["hash", "body"], "left_semi")
     return same.groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated multi-line chunks removed from ``text_col``.
+    """``docs`` with repeated runs of two or more lines removed from ``text_col``.
 
-    The first occurrence of a chunk stays; single lines are never removed.
+    The first occurrence of a run stays.  Blank lines do not count, and single
+    lines that recur between others stay.
     All rows and columns are returned, whatever the columns' names.  Null and
     empty texts, and texts of one line, stay as they are; a text that repeats
     others throughout becomes empty.  Rows repeated in full count as one
     document, so the copies keep the same lines.
     """
-    gone = stored(repeated_chunks(docs, id_col, text_col), "repeated-lines")
+    gone = stored(repeated_pairs(docs, id_col, text_col), "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(gone.hint("merge"), "key", "left")
     lines = F.split(F.col(f"row.`{text_col}`"), "\n", -1)
     text = F.when(F.col("gone").isNull(), F.col(f"row.`{text_col}`")).otherwise(F.array_join(_kept_lines(lines, F.col("gone")), "\n"))

@@ -130,8 +130,7 @@ def test_first_copy_of_repeated_lines_stays(spark):
     assert kept.columns == df.columns and kept.count() == len(texts)
     out = {r.doc_id: r.text for r in kept.collect()}
     assert all(out[i] == t for i, t in texts if i != 2)
-    left = out[2].split("\n")
-    assert left[:2] == ["two", "more"] and len(left) < 17 and set(left[2:]) <= set(block)
+    assert out[2] == "two\nmore"
 
 
 def test_languages_and_mixed_spans(spark):
