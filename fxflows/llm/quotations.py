@@ -1,8 +1,9 @@
 """Rebuild conversations from loose messages that quote each other.
 
 Lines behind ``>`` marks are quotations, one level for each mark.  Quoted
-passages are normalised and hashed, the hashes are joined to the messages that
-wrote them, and the links give each message's place in its conversation.
+passages and each of their paragraphs are normalised and hashed, the hashes are
+joined to the messages that wrote them, and the links give each message's place
+in its conversation.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from fxflows.llm.storage import stored
 _MARKS = re.compile(r"((?:[ \t]*>)*)[ \t]?(.*)")
 #: The line that mail programs put above a quotation.
 _INTRODUCTION = re.compile(r"(On|Le|Am|El)\b.*[:：]\s*")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 
 
 def passages(text: str | None) -> list[tuple[int, str]]:
@@ -49,25 +51,33 @@ def _hash(text: str) -> int:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Own text of each message, and hashes of its own and directly quoted
-    passages, each with the hash of the first passage one level deeper."""
-    pair = pa.list_(pa.struct([("hash", pa.int64()), ("below", pa.int64())]))
+    """Own text of each message, and hashes of what it wrote, quoted directly
+    and quoted one level deeper: of whole passages and of their paragraphs, for
+    a reply may quote either."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, wrote, quoted = [], [], []
+            own, hashes = [], ([], [], [])
             for text in batch.column(2):
                 found = passages(text.as_py())
-                below = [next((_hash(t) for at, t in found if at == level), 0) for level in (1, 2)]
                 own.append("\n".join(t for at, t in found if at == 0))
-                for out, level in ((wrote, 0), (quoted, 1)):
-                    out.append([{"hash": _hash(t), "below": below[level]} for at, t in found if at == level])
-            columns = [batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(wrote, pair), pa.array(quoted, pair)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "sent", "text", "wrote", "quoted"])
+                for level, out in enumerate(hashes):
+                    out.append(sorted({_hash(x) for at, t in found if at == level for x in (t, *_BLANK_LINES.split(t))}))
+            columns = [batch.column(0), batch.column(1), pa.array(own, pa.string()), *(pa.array(h, pa.list_(pa.int64())) for h in hashes)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "sent", "text", "wrote", "quoted", "deeper"])
 
-    kinds = dict(messages.dtypes)
-    pairs = "array<struct<hash: bigint, below: bigint>>"
-    return messages.mapInArrow(run, f"id {kinds['id']}, sent {kinds['sent']}, text string, wrote {pairs}, quoted {pairs}")
+    kinds, many = dict(messages.dtypes), "array<bigint>"
+    return messages.mapInArrow(run, f"id {kinds['id']}, sent {kinds['sent']}, text string, wrote {many}, quoted {many}, deeper {many}")
+
+
+def _source(parsed: DataFrame, column: str, writers: DataFrame, name: str) -> DataFrame:
+    """What the passages in ``column`` come from, as a number ``name`` for each
+    ``id``: the first writer of the one that fewest wrote.  It is the same
+    whichever paragraphs of a message are quoted; if nobody wrote any of them,
+    it stands for the text."""
+    said = parsed.select("id", F.explode(column).alias("hash")).join(writers, "hash", "left")
+    best = F.max(F.struct((-F.col("n")).alias("few"), "first", "hash")).alias("best")
+    return said.groupBy("id").agg(best).select("id", F.coalesce(F.when(F.col("best.first").isNotNull(), F.xxhash64("best.first.id")), "best.hash").alias(name))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent", text_col: str = "text") -> DataFrame:
@@ -78,10 +88,12 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str
     ``parent_id`` (the message replied to, null for a first one), ``depth``
     (replies from the first message), ``sent`` and ``text``.
 
-    A message replies to the earlier one that wrote a passage it quotes.
-    Passages are told apart by what they themselves reply to, where the
-    quotation still shows it; of messages that wrote the same, the earliest is
-    taken, and of several messages quoted, the latest.  Rows that share an id
+    A message replies to the earlier one that wrote a passage it quotes, in
+    full or some of its paragraphs.  The passage that fewest messages wrote
+    decides, so greetings do not.  Passages are told apart by what they
+    themselves reply to, where the quotation still shows it; of messages that
+    wrote the same, the earliest is taken, and of several messages quoted, the
+    latest.  Rows that share an id
     are one message, of which the earliest copy counts, then the first text.
     Messages without an id or time are left out, for they can be neither linked
     nor ordered; null and empty texts make messages without links.
@@ -89,16 +101,16 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str
     rows = messages.select(F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and sent is not null").groupBy("id").agg(F.min(F.struct("sent", "text")).alias("m")).select("id", "m.*")
     parsed = stored(_parsed(rows), "messages")
-    wrote = parsed.select(F.struct("sent", "id").alias("by"), F.explode("wrote").alias("p")).select("by", "p.*")
-    quoted = parsed.select("id", F.struct("sent", "id").alias("own"), F.explode("quoted").alias("p")).select("id", "own", "p.*")
-    exact = wrote.groupBy("hash", "below").agg(F.min("by").alias("exact"))
-    alike = wrote.groupBy("hash").agg(F.min("by").alias("alike"))
-    found = quoted.join(exact, ["hash", "below"], "left").join(alike, "hash", "left")
-    sure = F.col("exact") < F.col("own")
-    parent = F.when(sure, F.struct(F.lit(1).alias("sure"), F.col("exact").alias("by"))).when(
-        F.col("alike") < F.col("own"), F.struct(F.lit(0).alias("sure"), F.col("alike").alias("by"))
-    )
-    parents = found.select("id", parent.alias("parent")).where("parent is not null").groupBy("id").agg(F.max("parent").alias("parent"))
+    by = F.struct("sent", "id")
+    wrote = parsed.select("id", by.alias("by"), F.explode("wrote").alias("hash"))
+    writers = stored(wrote.groupBy("hash").agg(F.count("*").alias("n"), F.min("by").alias("first")), "writers")
+    answered = wrote.join(_source(parsed, "quoted", writers, "source"), "id", "left").withColumn("source", F.coalesce("source", F.lit(0)))
+    exact = answered.groupBy("hash", "source").agg(F.min("by").alias("exact"))
+    quoted = parsed.select("id", by.alias("own"), F.explode("quoted").alias("hash")).join(_source(parsed, "deeper", writers, "source"), "id", "left")
+    found = quoted.withColumn("source", F.coalesce("source", F.lit(0))).join(exact, ["hash", "source"], "left").join(writers, "hash")
+    sure = F.coalesce(F.col("exact") < F.col("own"), F.lit(False))
+    parent = F.struct((-F.col("n")).alias("few"), sure.alias("sure"), F.when(sure, F.col("exact")).otherwise(F.col("first")).alias("by"))
+    parents = found.where(sure | (F.col("first") < F.col("own"))).groupBy("id").agg(F.max(parent).alias("parent"))
     places = stored(
         parsed.select("id").join(parents, "id", "left").select(
             "id",
