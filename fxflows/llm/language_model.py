@@ -98,11 +98,11 @@ def _less(n: str, discounts: list[float]) -> Column:
     return F.col(n) - F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
 
 
-def train(docs: DataFrame, text_col: str = "text", keep_from: int = 2) -> Model:
+def train(docs: DataFrame, text_col: str = "text", keep_from: int = 1) -> Model:
     """Count all texts of ``docs`` and store their model.
 
-    Pairs that occur fewer than ``keep_from`` times all take part in the
-    statistics, but are not stored: their share goes to the shorter context,
+    All pairs are stored by default.  With a higher ``keep_from``, rarer pairs
+    take part in the statistics alone: their share goes to the shorter context,
     so probabilities still add up to 1 over the known words and one unseen.
     """
     spark, texts = docs.sparkSession, docs.select(text_col)
