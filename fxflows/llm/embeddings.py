@@ -2,13 +2,15 @@
 
 Each pass hashes every vector to the signs of random projections, puts the
 vectors in order of the concatenated signs and compares those that come to
-stand near each other.  Pairs that pass the exact test are united over all
-passes.  Members of a united group are then compared with each other in tiles,
+stand near each other.  There are more passes the more vectors there are, so
+that a pair is as likely to meet in a large table as in a small one.  Pairs that
+pass the exact test are united over all passes.  Members of a united group are then compared with each other in tiles,
 so large groups lose no link to the bounded neighbourhoods.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from fxflows.llm.components import connected
 from fxflows.llm.storage import stored
 
+#: Fewest passes, and the highest chance that a pair at the threshold meets in none.
 PASSES = 12
+MISSED = 0.01
 BITS = 62
 #: Vectors compared at once; neighbourhoods overlap by half of it.
 BLOCK = 512
@@ -32,19 +36,35 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passes_for(n: int, least: float) -> int:
+    """Passes after which a pair of cosine ``least`` among ``n`` evenly spread
+    vectors has met but for a chance of ``MISSED``.
+
+    Two vectors meet if they agree in so many leading signs that no more than
+    half a block shares these; each sign agrees with the chance 1 - angle / pi.
+    """
+    signs = math.ceil(math.log2(max(1.0, n / (BLOCK // 2))))
+    meet = (1 - math.acos(min(1.0, max(-1.0, least))) / math.pi) ** signs
+    return PASSES if meet >= 1 else max(PASSES, math.ceil(math.log(MISSED) / math.log1p(-max(meet, 1e-9))))
+
+
+def _signs(passes: int):
     """One row for each vector and pass, with the signs of its projections as a number."""
-    weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
-    for batch in batches:
-        size = np.asarray(batch.column(1).value_lengths())
-        for dim in np.unique(size).tolist():
-            mine = batch.filter(pa.array(size == dim))
-            unit = _unit(mine.column(1))
-            for turn in range(PASSES):
-                planes = np.random.default_rng([turn, dim]).standard_normal((dim, BITS))
-                key = ((unit @ planes) > 0) @ weights
-                part = [pa.array(np.full(len(key), x, np.int32)) for x in (turn, dim)]
-                yield pa.RecordBatch.from_arrays([*part, pa.array(key), mine.column(0), mine.column(1)], ["turn", "dim", "sign", "node", "vec"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
+        for batch in batches:
+            size = np.asarray(batch.column(1).value_lengths())
+            for dim in np.unique(size).tolist():
+                mine = batch.filter(pa.array(size == dim))
+                unit = _unit(mine.column(1))
+                for turn in range(passes):
+                    planes = np.random.default_rng([turn, dim]).standard_normal((dim, BITS))
+                    key = ((unit @ planes) > 0) @ weights
+                    part = [pa.array(np.full(len(key), x, np.int32)) for x in (turn, dim)]
+                    yield pa.RecordBatch.from_arrays([*part, pa.array(key), mine.column(0), mine.column(1)], ["turn", "dim", "sign", "node", "vec"])
+
+    return run
 
 
 def _neighbours(least: float):
@@ -129,7 +149,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     )
     kind = dict(nodes.dtypes)["vec"]
     order, parts = ["turn", "dim", "sign", "node"], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stored(nodes.select("node", "vec").mapInArrow(_signs, f"turn int, dim int, sign bigint, node bigint, vec {kind}"), "projections")
+    dealt = stored(nodes.select("node", "vec").mapInArrow(_signs(passes_for(nodes.count(), least)), f"turn int, dim int, sign bigint, node bigint, vec {kind}"), "projections")
     dealt = dealt.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     member = stored(connected(dealt.mapInArrow(_neighbours(least), "a bigint, b bigint")), "groups")
     tiles = member.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("tiles"))
