@@ -3,7 +3,8 @@
 A block of text compresses far better with a license's own wording as the
 dictionary.  Blocks around words that every notice uses are compressed with
 each template, the templates are ranked by how much they save, and the winner
-counts only if the exact differences in wording are few.
+counts only if the exact differences in wording are few and none is in a name,
+variant or version.
 """
 
 from __future__ import annotations
@@ -17,6 +18,45 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_TWO = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission."
+)
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY"
+
+_GNU = [
+    ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0"),
+]
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+
+def _gnu(title: str, version: str) -> list[str]:
+    """Short notice, and the long one for this version alone and for later ones too."""
+    version = version.removesuffix(".0")
+    # "Library" is part of a name as well, so notices of libraries have wordings of their own.
+    starts = [f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License" for what in ("program", "library")]
+    ends = [
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"as published by the Free Software Foundation, version {version} of the License.",
+        f"version {version} as published by the Free Software Foundation.",
+    ]
+    return [f"This work is licensed under the GNU {title} Public License, version {version}.", *(f"{start} {end}" for start in starts for end in ends)]
+
+
 #: Public wording of common license notices.
 TEMPLATES = {
     "Apache-2.0": [
@@ -31,25 +71,27 @@ TEMPLATES = {
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
         "subject to the following conditions:",
     ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
+    "BSD": [_BSD],
+    "BSD-2-Clause": [f"{_BSD} {_BSD_TWO} {_BSD_END}"],
+    "BSD-3-Clause": [f"{_BSD} {_BSD_TWO} {_BSD_NAMES} {_BSD_END}"],
+    "BSD-4-Clause": [f"{_BSD} {_BSD_TWO} {_BSD_ADVERTISING} {_BSD_NAMES} {_BSD_END}"],
+    **{f"{short}-{version}": _gnu(title, version) for short, title, version in _GNU},
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
+    **{
+        f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {title} 4.0 International License."]
+        for short, title in _CREATIVE_COMMONS
+    },
 }
 
 #: Lower-case parts of words, at least one of which every template holds.
 CUES = ("licen", "permission is", "redistribut")
 
+#: Words that tell licenses apart, besides versions: these must all agree.
+NAMES = frozenset(
+    "gnu general lesser library affero apache mit mozilla bsd cc nc sa nd attribution noncommercial sharealike noderivatives noderivs "
+    "neither advertising endorse provided".split()
+)
+
 #: Share of a template's words that may differ.
 MAX_CHANGED = 0.1
 
@@ -60,9 +102,22 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _identity(words: list[str]) -> list[str]:
+    """Names and versions in order; version 3 is 3.0, and numbers of list items are none."""
+    out = []
+    for before, word in zip(["", *words], words):
+        if version := re.fullmatch(r"(?:.*-)?v?(\d{1,2}(?:\.\d+)*)", word):
+            if "." in word or word[0] == "v" or before in ("version", "v"):
+                out.append(re.sub(r"(\.0)+$", "", version[1]))
+        else:
+            out += [x for x in word.split("-") if x in NAMES]
+    return out
+
+
 class _Template:
     def __init__(self, name: str, text: str):
         self.name, self.words = name, _words(text)
+        self.identity = _identity(self.words)
         if not any(cue in text.lower() for cue in CUES):
             raise ValueError(f"the {name} template holds none of the cues {CUES}")
         self.cue = next(i for i, x in enumerate(self.words) if _is_cue(self.words, i))
@@ -86,11 +141,18 @@ def _notices(text: str, templates: list[_Template], plain: zstandard.ZstdCompres
             block = lower[start : start + len(t.words)]
             body = " ".join(block).encode()
             alone = len(plain.compress(body))
-            ranked.append(((alone - len(t.packer.compress(body))) / alone, len(t.words), start, t, block))
+            ranked.append(((alone - len(t.packer.compress(body))) / alone, len(t.words), start, t))
         ranked.sort(key=lambda r: r[:3], reverse=True)
-        for gain, size, start, t, block in ranked:
+        for gain, size, start, t in ranked:
             if gain <= 0:
                 break
+            # Words added to the notice push its last ones out of the block.
+            for more in range(int(max_changed * size) + 1):
+                block = lower[start : start + size + more]
+                if _identity(block) == t.identity:
+                    break
+            else:
+                continue
             steps = [o for o in SequenceMatcher(None, t.words, block, autojunk=False).get_opcodes() if o[0] != "equal"]
             missing, added = [x for o in steps for x in t.words[o[1] : o[2]]], [x for o in steps for x in block[o[3] : o[4]]]
             if max(len(missing), len(added)) <= max_changed * size:
@@ -116,7 +178,7 @@ def license_notices(
     ``gain`` (share of the compressed size that the template saves), and the
     template's ``missing`` and the text's ``added`` words.  Templates are tried
     in order of their gain until one has at most ``max_changed`` of its words
-    changed; capitals, punctuation and line breaks do not count.  Texts that
+    changed and the same names and versions (see ``NAMES``); capitals, punctuation and line breaks do not count.  Texts that
     are null, empty or without a notice give no row.  Other columns are ignored.
     """
     wording = templates or TEMPLATES
