@@ -1,15 +1,11 @@
 """Remove passages that occur more than once in a corpus.
 
-The suffixes of all texts, cut at the window length, are dealt out in
-lexicographic order of their words' hashes.  Spark's range partitioning sets
-the borders, which are prefixes of varying length: each task gets whole
-subtrees of the corpus's suffix tree and only as many suffixes as it can hold.
-In a task the sorted suffixes and the prefixes that neighbours share are the
-subtree; its inner nodes at window depth are the repeated windows, and windows
-in a row make up a maximal repeat.
-
-Two steps keep the tree small.  Texts that occur more than once are put in it
-once.  And only suffixes are put in whose window may recur: equal windows share
+Every window of words becomes two numbers, the hashes of its first words and of
+the others.  Spark sorts them by range, so equal windows come to stand next to
+each other, and windows in a row make up a maximal repeat.
+
+Two steps keep the sort small.  Texts that occur more than once are put in it
+once.  And only windows are put in that may recur: equal windows share
 their smallest k-gram hash, so a window whose smallest hash occurs nowhere else
 is left out.
 """
