@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxflows.llm import decontamination, embeddings, language_model, languages, licenses, lines, pieces, simhash, substrings
+from fxflows.llm import (
+    decontamination, embeddings, fertility, language_model, languages, licenses, lines, pieces, ranking, simhash, substrings,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +86,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that recur in the corpus."""
     kept = substrings.remove_repeats(_table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=20)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and token statistics of every document, and whether they are those of ordinary prose."""
+    return fertility.judge(_table(spark, data_dir, "documents"), fertility.default_model())
