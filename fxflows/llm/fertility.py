@@ -209,8 +209,9 @@ def judge(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: st
         & (F.col("byte_share") <= F.greatest("byte_share_high", F.lit(0.1)))
         & F.col("entropy").between(F.col("entropy_low"), F.col("entropy_high"))
     )
+    bands = stored(_bands(measured), "token-bands")  # its size is known now, so Spark broadcasts it while it is small
     return (
-        measured.join(_bands(measured), ["kind", "length"], "left")
+        measured.join(bands, ["kind", "length"], "left")
         .withColumn("base_failed", _base_failed())
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
         .select(
