@@ -43,7 +43,7 @@ SWITCH = 12.0
 #: Share of a language's letters from which a script counts as one of its own.
 SCRIPT_SHARE = 0.01
 
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _LETTERS = w._table([range(0, 97), range(123, 128)])
 
 

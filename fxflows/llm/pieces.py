@@ -24,7 +24,7 @@ from fxflows.llm import words as w
 
 SPACE = "▁"
 #: Words whose best pieces a worker remembers.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 #: Scores are whole numbers of this part of a unit of log-probability.  Their sums
 #: are exact, so equal paths tie and the search goes straight through them.
 STEP = 2.0**-20
