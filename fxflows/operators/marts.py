@@ -131,14 +131,15 @@ def channel_costs(wide: DataFrame) -> DataFrame:
     return channel_costs_from(transfer_rollup(successful(wide), keys))
 
 
-def _per_unit_rows(wide: DataFrame) -> DataFrame:
+def rated_successes(wide: DataFrame) -> DataFrame:
+    """Successful transfers with a rate of their day and a positive net amount."""
     return wide.where(_success() & F.col("market_rate").isNotNull() & (F.col("net_amount") > 0))
 
 
 def with_per_unit(wide: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Successful rated rows with a positive net amount, each with the exact
     decimal amount ``unit`` francs net would deliver on that day."""
-    return _per_unit_rows(wide).withColumn(
+    return rated_successes(wide).withColumn(
         "per_unit", money.per_unit(F.col("market_rate"), settings.unit, settings.peg)
     )
 

@@ -87,13 +87,14 @@ def fx_impact_display(impact: DataFrame) -> DataFrame:
 
 def destination_volume(corridors: DataFrame) -> DataFrame:
     """Successful volume per destination country and corridor type, ranked
-    from smallest (1) to largest; ties share a rank and nothing is cut."""
+    from smallest (1) to largest; ties share a rank, an unknown volume comes
+    last, and nothing is cut."""
     volumes = (
         corridors.where(F.col("dest_country").isNotNull() & F.col("corridor_type").isNotNull())
         .groupBy("dest_country", "corridor_type")
         .agg(F.sum("volume").cast("decimal(38,2)").alias("volume"))
     )
-    return volumes.withColumn("volume_rank", F.rank().over(Window.orderBy("volume")).cast("bigint"))
+    return volumes.withColumn("volume_rank", F.rank().over(Window.orderBy(F.col("volume").asc_nulls_last())).cast("bigint"))
 
 
 def channel_fee_comparison(costs: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _reference_sql() -> dict[str, str]:
         ),
         "destination_volume": (
             f"SELECT dest_country, corridor_type, sum(volume) AS volume, "
-            f"rank() OVER (ORDER BY sum(volume)) AS volume_rank FROM ({marts.CORRIDOR_SUMMARY_SQL}) "
+            f"rank() OVER (ORDER BY sum(volume) NULLS LAST) AS volume_rank FROM ({marts.CORRIDOR_SUMMARY_SQL}) "
             f"WHERE dest_country IS NOT NULL AND corridor_type IS NOT NULL GROUP BY 1, 2"
         ),
         "channel_fee_comparison": (

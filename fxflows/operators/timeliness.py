@@ -8,7 +8,7 @@ status; how long that takes tells how fresh the success rate is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflows.operators import staging
@@ -31,6 +31,40 @@ def transfer_date_lag(raw: DataFrame) -> DataFrame:
     )
 
 
+def month_restatements(raw: DataFrame) -> DataFrame:
+    """What a report at the end of each calendar month said about every month of
+    sending: its successful transfers and volume as far as loaded by then.
+
+    A month first appears in the report by which one of its rows was loaded and
+    in every later one, up to the month of the last load of all; ``change`` is
+    the volume's difference from the report before.  Rows are added up per month
+    of sending and month of loading, and only these totals are spread over the
+    reports.
+    """
+    def month_of(day: Column) -> Column:
+        return F.trunc(day, "month")
+
+    newest = raw.agg(F.max(month_of(_load_day()))).first()[0]  # one value
+    loaded = (
+        raw.where(F.col("transfer_id").isNotNull() & (F.col("status") == "SUCCESS"))
+        .groupBy(month_of(F.col("transfer_date")).alias("month"), month_of(_load_day()).alias("report"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+    )
+    in_order = Window.partitionBy("month").orderBy("report")
+    until = F.coalesce(F.lead("report").over(in_order), F.add_months(F.lit(newest).cast("date"), 1))
+    totals = loaded.select(
+        "month", "report", until.alias("until"),
+        F.sum("rows").over(in_order).alias("transfers"), F.sum("amount").over(in_order).cast("decimal(28,2)").alias("volume"),
+    )
+    # The totals hold until the next report that has new rows.
+    reports = F.sequence(F.col("report"), F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))
+    spread = totals.select("month", F.explode(reports).alias("report"), "transfers", "volume")
+    return spread.select(
+        "month", F.last_day("report").alias("known_at"), "transfers", "volume",
+        (F.col("volume") - F.lag("volume").over(in_order)).alias("change"),
+    )
+
+
 def pending_resolution(raw: DataFrame) -> DataFrame:
     """How pending transfers were resolved: per final status, the ids first
     loaded as PENDING and later loaded with a final status, and the mean and
@@ -78,3 +112,23 @@ SELECT final.s AS final_status, count(*) AS resolved_ids,
        max(epoch(final.t) - epoch(first_at)) / 3600 AS max_hours
 FROM per_id WHERE final.t > first_at GROUP BY 1
 """
+
+MONTH_RESTATEMENTS_SQL = """
+WITH bounds AS (
+    SELECT date_trunc('month', min(timezone('UTC', landed_at))) AS lo,
+           date_trunc('month', max(timezone('UTC', landed_at))) AS hi FROM raw_transfers
+),
+reports AS (SELECT last_day(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE)) AS known_at FROM bounds),
+sent AS (
+    SELECT CAST(date_trunc('month', transfer_date) AS DATE) AS month, amount,
+           CAST(timezone('UTC', landed_at) AS DATE) AS loaded
+    FROM raw_transfers WHERE transfer_id IS NOT NULL AND status = 'SUCCESS'
+),
+said AS (
+    SELECT month, known_at, count(*) AS transfers, sum(amount) AS volume
+    FROM reports JOIN sent ON loaded <= known_at GROUP BY month, known_at
+)
+SELECT month, known_at, transfers, volume,
+       volume - lag(volume) OVER (PARTITION BY month ORDER BY known_at) AS change
+FROM said
+"""
