@@ -183,8 +183,9 @@ def quality_report(
     ``tables`` maps model names to DataFrames: latest_rates, clean_transfers,
     fact_transfers, wide_transfers, the four dimensions, corridor_summary,
     rate_index, fx_impact and channel_costs.  Each table is scanned once for
-    its not-null and accepted-values counts; the relationship counts come from
-    one pass over the fact with broadcast dimensions.
+    its not-null counts, and once more, that column alone, for each check on
+    unique or accepted values; the relationship counts come from one pass over the
+    fact with broadcast dimensions.
     """
     # Measures are gathered per table so that each table is scanned by one
     # aggregate, whatever the number of checks on it.
@@ -201,17 +202,13 @@ def quality_report(
         emit(model, column, "unique", F.count(F.lit(1)), check_unique(tables[model], column))
 
     def accepted(model: str, column: str, values: tuple) -> None:
-        c = F.col(column)
-        emit(
-            model, column, "accepted_values",
-            F.size(F.collect_set(F.when(~c.isin(*values), c))),
-            tables[model],
-        )
+        # Values are grouped before they are counted, so no task holds them all.
+        emit(model, column, "accepted_values", F.count(F.lit(1)), check_accepted_values(tables[model], column, values))
 
     not_null("latest_rates", "quote_currency", "rate")
     not_null("clean_transfers", "transfer_id")
-    # The fact's checks all run over the fact joined to its dimensions, so the
-    # fact is scanned once for not-null, accepted-values and relationships.
+    # The fact's not-null and relationship checks run over the fact joined to its
+    # dimensions, in one scan.
     flagged = _fact_lookups(tables["fact_transfers"], spark, settings)
     for c in ("transfer_id", "date_id"):
         emit("fact_transfers", c, "not_null", F.count_if(F.col(c).isNull()), flagged)
@@ -235,12 +232,7 @@ def quality_report(
     unique("fx_impact", "dest_currency")
 
     accepted("clean_transfers", "status", ACCEPTED_STATUSES)
-    status = F.col("status")
-    emit(
-        "fact_transfers", "status", "accepted_values",
-        F.size(F.collect_set(F.when(~status.isin(*ACCEPTED_STATUSES), status))),
-        flagged,
-    )
+    accepted("fact_transfers", "status", ACCEPTED_STATUSES)
     accepted("wide_transfers", "corridor_type", (FX_FREE, FX_EXPOSED))
     accepted("wide_transfers", "dest_zone", ACCEPTED_ZONES)
 

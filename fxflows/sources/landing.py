@@ -20,7 +20,7 @@ TEXT_FIELDS = (
     "source_currency", "dest_currency", "channel", "status",
 )
 OPTIONAL_FIELDS = ("transfer_time",)
-_NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 LANDED_ROW_COLUMNS = [
     "transfer_id", "transfer_date", "transfer_time", "source_country",
@@ -34,14 +34,15 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def _field(v: Column, name: str) -> Column:
+def json_field(v: Column, name: str) -> Column:
+    """A field of a parsed JSON object, of any type."""
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _kind(v: Column, name: str) -> Column:
+def json_kind(v: Column, name: str) -> Column:
     """Type name of a field ('STRING', 'BIGINT', 'VOID' for null, ...), or
     NULL when the field is missing."""
-    return F.schema_of_variant(_field(v, name))
+    return F.schema_of_variant(json_field(v, name))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -58,17 +59,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     checks: list[Column] = [is_object]
     for name in TEXT_FIELDS:
-        kind = _kind(v, name)
+        kind = json_kind(v, name)
         if name in OPTIONAL_FIELDS:
             checks.append(kind.isNull() | kind.isin("STRING", "VOID"))
         else:
             checks.append(F.coalesce(kind == "STRING", F.lit(False)))
     day = F.try_variant_get(v, "$.transfer_date", "string")
-    checks.append(F.coalesce(_kind(v, "transfer_date") == "STRING", F.lit(False)))
+    checks.append(F.coalesce(json_kind(v, "transfer_date") == "STRING", F.lit(False)))
     checks.append(F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit(False)))
     checks.append(F.try_to_date(day, "yyyy-MM-dd").isNotNull())
     for name in ("amount", "fee"):
-        checks.append(F.coalesce(_kind(v, name).rlike(_NUMERIC), F.lit(False)))
+        checks.append(F.coalesce(json_kind(v, name).rlike(NUMERIC), F.lit(False)))
         checks.append(F.try_variant_get(v, f"$.{name}", "decimal(18,2)").isNotNull())
     ok = checks[0]
     for c in checks[1:]:

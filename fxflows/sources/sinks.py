@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fxflows.sources.tables import committed
 
@@ -29,6 +30,10 @@ class RequiredFieldError(ValueError):
     """Raised when a required field holds NULL before a raw write."""
 
 
+class BadRecordError(ValueError):
+    """Raised when a load that must be complete holds an unusable record."""
+
+
 def require_rows(df: DataFrame, what: str = "batch") -> None:
     """Refuse an empty DataFrame."""
     if df.isEmpty():
@@ -75,13 +80,44 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 def publish(df: DataFrame, spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """Write a new version of ``namespace.name``, point the catalog to it and
     return a scan of this version, whatever is published later."""
-    version = _new_version(df, f"{table_root(spark).rstrip('/')}/{namespace}.db/{name}")
+    version = _new_version(df, table_folder(spark, namespace, name))
+    return _point_to(spark, version, df.schema, namespace, name)
+
+
+def publish_checked(
+    df: DataFrame, spark: SparkSession, namespace: str, name: str, bad: Column, what: str = "record"
+) -> tuple[DataFrame, int]:
+    """Like ``publish``, but only if ``df`` has rows and ``bad`` holds for none;
+    else the catalog keeps the version it had.
+
+    Rows are counted while they are written, so they are read once.  ``bad`` may
+    use columns that start with an underscore, which are not written.  Returns
+    the scan and its row count.
+    """
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad"))
+    rows = counted.select(*[c for c in df.columns if not c.startswith("_")])
+    version = _new_version(rows, table_folder(spark, namespace, name))
+    if seen.get["bad"]:
+        raise BadRecordError(f"{name} keeps its rows: {seen.get['bad']} of {seen.get['rows']} new ones are no valid {what}")
+    if not seen.get["rows"]:
+        raise EmptyBatchError(f"{name} keeps its rows: there is no new {what}")
+    return _point_to(spark, version, rows.schema, namespace, name), seen.get["rows"]
+
+
+def _point_to(spark: SparkSession, version: str, schema: StructType, namespace: str, name: str) -> DataFrame:
+    """Make ``version`` what readers of ``namespace.name`` get, and scan it."""
     table = f"`{namespace}`.`{name}`"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{version}'")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    return spark.read.schema(df.schema).parquet(version)
+    return spark.read.schema(schema).parquet(version)
+
+
+def table_folder(spark: SparkSession, namespace: str, name: str) -> str:
+    """Folder with the versions of a published table."""
+    return f"{table_root(spark).rstrip('/')}/{namespace}.db/{name}"
 
 
 def table_root(spark: SparkSession) -> str:

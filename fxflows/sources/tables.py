@@ -55,12 +55,6 @@ def newest_part(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(f"{path}/{newest}")
 
 
-def read_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Load newline-delimited JSON under a fixed schema; a malformed record
-    fails the load instead of becoming a row of NULLs."""
-    return spark.read.schema(ddl).option("mode", "FAILFAST").json(path)
-
-
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose intermediate results to SQL as temporary views, by name."""
     for name, df in tables.items():

@@ -227,18 +227,6 @@ EXPORTED_TRANSFERS_COLUMNS = [
 ]
 
 
-def test_fail_fast_records_reader(spark, scratch):
-    from fxflows.sources.tables import read_records
-
-    path = f"{scratch}/records"
-    spark.createDataFrame([('{"a": 1}',), ('{"a": 2',)], "value string").coalesce(1).write.text(path)
-    with pytest.raises(Exception):
-        read_records(spark, path, "a bigint").collect()
-    good = f"{scratch}/records_ok"
-    spark.createDataFrame([('{"a": 1}',), ('{"a": 2}',)], "value string").coalesce(1).write.text(good)
-    assert sorted(r["a"] for r in read_records(spark, good, "a bigint").collect()) == [1, 2]
-
-
 def test_report_view_keeps_labels(spark):
     from fxflows.operators.reports import report_view
 
