@@ -109,6 +109,22 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(pipeline, built, SAMPLE_CLOCK)
 
 
+def ingest_plans(data_dir: str, root: str) -> tuple[transfer_stream.TransferIngest, rate_stream.RateIngest]:
+    """Loads of the landed transfer files and rate responses of ``data_dir``,
+    whose rows, refused items and ledgers go below ``root``."""
+    return transfer_stream.TransferIngest(
+        landing_dir=table_path(data_dir, "transfer_landing"),
+        raw_dir=f"{root}/raw_transfers_appended",
+        quarantine_dir=f"{root}/quarantine/transfers",
+        checkpoint_dir=f"{root}/checkpoints/transfers",
+    ), rate_stream.RateIngest(
+        landing_dir=table_path(data_dir, "rate_payloads"),
+        raw_dir=f"{root}/raw_rates_appended",
+        refused_dir=f"{root}/quarantine/rates",
+        checkpoint_dir=f"{root}/checkpoints/rates",
+    )
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -126,19 +142,7 @@ def daily_refresh(
     The run's folders are stable for a given source, so running again with
     nothing new landed loads nothing and rebuilds identical marts.
     """
-    root = job_folder(spark, "daily_refresh", data_dir)
-    tplan = transfer_stream.TransferIngest(
-        landing_dir=table_path(data_dir, "transfer_landing"),
-        raw_dir=f"{root}/raw_transfers_appended",
-        quarantine_dir=f"{root}/quarantine/transfers",
-        checkpoint_dir=f"{root}/checkpoints/transfers",
-    )
-    rplan = rate_stream.RateIngest(
-        landing_dir=table_path(data_dir, "rate_payloads"),
-        raw_dir=f"{root}/raw_rates_appended",
-        refused_dir=f"{root}/quarantine/rates",
-        checkpoint_dir=f"{root}/checkpoints/rates",
-    )
+    tplan, rplan = ingest_plans(data_dir, job_folder(spark, "daily_refresh", data_dir))
     transfer_stream.ingest_transfer_batches(spark, tplan)
     rate_stream.ingest_rate_feed(spark, rplan, settings)
 
@@ -218,9 +222,10 @@ def _quality_sql() -> str:
     return f"WITH {star.STAR_CTES}, {mart_ctes} " + " UNION ALL ".join(rows)
 
 
-def _refresh_sql() -> str:
+def _grown_star_ctes() -> str:
+    """The star schema over the raw tables with the landed rows added."""
     columns = ", ".join(landing.LANDED_ROW_COLUMNS[:11])
-    ctes = f"""{landing.JUDGED_LINES_CTE}, {rate_feed.PARSED_RATES_CTE}, {rate_stream.FEED_ROWS_CTE},
+    return f"""{landing.JUDGED_LINES_CTE}, {rate_feed.PARSED_RATES_CTE}, {rate_stream.FEED_ROWS_CTE},
 grown_transfers AS (
     SELECT {columns} FROM raw_transfers UNION ALL SELECT {columns} FROM loaded_rows
 ),
@@ -229,9 +234,9 @@ grown_rates AS (
     UNION ALL SELECT rate_date, base_currency, quote_currency, rate, fetched_at FROM feed_rows
 ),
 {star.star_ctes("grown_transfers", "grown_rates")}"""
-    return marts.fx_impact_sql(ctes)
 
 
+GROWN_STAR_CTES = _grown_star_ctes()
 BUILD_MARTS_SQL = _build_sql()
 QUALITY_REPORT_SQL = _quality_sql()
-DAILY_REFRESH_SQL = _refresh_sql()
+DAILY_REFRESH_SQL = marts.fx_impact_sql(GROWN_STAR_CTES)

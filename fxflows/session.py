@@ -26,7 +26,8 @@ def build_session(
     ``shuffle_partitions`` is the initial count for the few large shuffles
     (duplicate-id checks, deduplication of landed lines); adaptive execution
     coalesces the small post-aggregation shuffles of the marts.  Scan splits
-    of ``max_partition_bytes`` keep tasks well inside executor memory.
+    of ``max_partition_bytes`` keep tasks well inside executor memory.  Times are
+    stored in the form that has statistics, so loads can skip old arrivals.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +39,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,20 +71,22 @@ def ingest_rate_feed(spark: SparkSession, plan: RateIngest, settings: Settings =
     """Load the landed responses that were not loaded before."""
     landed = spark.read.schema(schemas.RATE_PAYLOADS).parquet(plan.landing_dir)
     load_once(
-        spark, landed, "payload_id", f"{plan.checkpoint_dir}/ingest",
+        spark, landed, "payload_id", "fetched_at", f"{plan.checkpoint_dir}/ingest",
         lambda rows, epoch: load_response_batch(rows, epoch, plan.raw_dir, plan.refused_dir, settings),
     )
 
 
-def read_appended(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rate rows appended by the load, in the raw rate schema."""
+def read_appended(spark: SparkSession, raw_dir: str, parts: Column | bool = True) -> DataFrame:
+    """Rate rows appended by the load, in the raw rate schema; ``parts`` may pick
+    some by their number (``EPOCH_COLUMN``)."""
+    appended_schema = f"{schemas.RAW_RATES}, {EPOCH_COLUMN} bigint"
     try:
-        df = spark.read.schema(f"{schemas.RAW_RATES}, {EPOCH_COLUMN} bigint").parquet(raw_dir)
+        df = spark.read.schema(appended_schema).parquet(raw_dir)
     except Exception as err:  # nothing has been appended yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        df = spark.createDataFrame([], schemas.RAW_RATES)
-    return df.select(*RATE_COLUMNS)
+        df = spark.createDataFrame([], appended_schema)
+    return df.where(F.lit(parts) if isinstance(parts, bool) else parts).select(*RATE_COLUMNS)
 
 
 CURRENT_SCHEMA = (

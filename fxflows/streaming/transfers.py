@@ -55,13 +55,14 @@ def ingest_transfer_batches(spark: SparkSession, plan: TransferIngest) -> None:
     """
     landed = spark.read.schema(schemas.TRANSFER_LANDING).parquet(plan.landing_dir)
     load_once(
-        spark, landed, "file_name", f"{plan.checkpoint_dir}/ingest",
+        spark, landed, "file_name", "landed_at", f"{plan.checkpoint_dir}/ingest",
         lambda rows, epoch: load_landed_batch(rows, epoch, plan.raw_dir, plan.quarantine_dir),
     )
 
 
-def read_loaded(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows appended by the load, in the raw transfer schema."""
+def read_loaded(spark: SparkSession, raw_dir: str, parts: Column | bool = True) -> DataFrame:
+    """Rows appended by the load, in the raw transfer schema; ``parts`` may pick
+    some by their number (``EPOCH_COLUMN``)."""
     appended_schema = f"{schemas.RAW_TRANSFERS}, {EPOCH_COLUMN} bigint"
     try:
         df = spark.read.schema(appended_schema).parquet(raw_dir)
@@ -69,7 +70,7 @@ def read_loaded(spark: SparkSession, raw_dir: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         df = spark.createDataFrame([], appended_schema)
-    return df.select(*landing.LANDED_ROW_COLUMNS)
+    return df.where(F.lit(parts) if isinstance(parts, bool) else parts).select(*landing.LANDED_ROW_COLUMNS)
 
 
 TOTALS_SCHEMA = "source_country string, dest_country string, transfers bigint, volume decimal(28,2)"
