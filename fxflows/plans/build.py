@@ -29,8 +29,11 @@ QUALITY_REPORT = "model string, column_name string, check string, failures bigin
 RATE_FRESHNESS = "newest_fetch timestamp, age_hours double, grade string"
 
 
-def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dict[str, DataFrame]:
-    """Fully replace every mart in ``namespace`` and return scans of them.
+def publish_marts(
+    pipeline: Pipeline, namespace: str = DEFAULT.namespace, counts: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Fully replace every mart in ``namespace`` and return scans of them; their
+    row counts, taken while they are written, go into ``counts``.
 
     Staging results are exposed as temporary views.  The fact is written
     once and the wide table is built from the written fact, so the joins run
@@ -48,7 +51,7 @@ def publish_marts(pipeline: Pipeline, namespace: str = DEFAULT.namespace) -> dic
     out: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame, ddl: str) -> DataFrame:
-        out[name] = publish(conform(df, ddl), spark, namespace, name)
+        out[name] = publish(conform(df, ddl), spark, namespace, name, counts)
         return out[name]
 
     put("dim_currency", pipeline.dim_currency, jobs.DIM_CURRENCY)
@@ -98,8 +101,9 @@ def run_checks(
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every mart from the raw tables of ``data_dir``; row counts."""
-    built = publish_marts(Pipeline(spark, data_dir))
-    return conform(load_audit({n: built[n] for n in MART_ORDER}), BUILD_RESULT)
+    counts: dict[str, int] = {}
+    publish_marts(Pipeline(spark, data_dir), counts=counts)
+    return conform(load_audit(spark, {name: counts[name] for name in MART_ORDER}), BUILD_RESULT)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

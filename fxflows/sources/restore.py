@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, S
 
 from fxflows import schemas
 from fxflows.sources.landing import NUMERIC, is_blank, json_field, json_kind
-from fxflows.sources.sinks import publish_checked
+from fxflows.sources.sinks import load_audit, publish_checked
 
 #: Fields of each raw table that every record must have: its required ones and
 #: those that the loads themselves set.
@@ -21,7 +21,6 @@ RAW_TABLES = {
     "raw_transfers": (schemas.RAW_TRANSFERS, (*schemas.REQUIRED_TRANSFER_FIELDS, "batch_id", "landed_at")),
     "raw_rates": (schemas.RAW_RATES, schemas.REQUIRED_RATE_FIELDS),
 }
-RESTORED = "table_name string, rows bigint"
 _DAY = r"\d{4}-\d{2}-\d{2}"
 
 
@@ -76,5 +75,5 @@ def restore_raw_tables(spark: SparkSession, paths: dict[str, str], namespace: st
     """Restore each named raw table from its files; the tables, and a report of
     their row counts.  A table that fails doesn't undo those restored before it."""
     restored = {name: restore_table(spark, path, *RAW_TABLES[name], namespace, name) for name, path in paths.items()}
-    counts = spark.createDataFrame([(name, rows) for name, (_, rows) in restored.items()], RESTORED)
-    return {name: table for name, (table, _) in restored.items()}, counts
+    tables = {name: table for name, (table, _) in restored.items()}
+    return tables, load_audit(spark, {name: rows for name, (_, rows) in restored.items()})

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fxflows.operators.dims import literal_table
 from fxflows.sources.tables import committed
 
 #: Partition column that numbers the parts of an appended table.
@@ -77,10 +78,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(_new_version(df, path))
 
 
-def publish(df: DataFrame, spark: SparkSession, namespace: str, name: str) -> DataFrame:
+def publish(df: DataFrame, spark: SparkSession, namespace: str, name: str, counts: dict[str, int] | None = None) -> DataFrame:
     """Write a new version of ``namespace.name``, point the catalog to it and
-    return a scan of this version, whatever is published later."""
-    version = _new_version(df, table_folder(spark, namespace, name))
+    return a scan of this version, whatever is published later.
+
+    With ``counts``, the rows are counted as they are written and their number is
+    put there under ``name``.
+    """
+    seen = Observation()
+    counted = df if counts is None else df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    version = _new_version(counted, table_folder(spark, namespace, name))
+    if counts is not None:
+        counts[name] = seen.get["rows"]
     return _point_to(spark, version, df.schema, namespace, name)
 
 
@@ -167,17 +176,10 @@ def read_csv_text(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     )
 
 
-def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count of each named table, one row per table (table_name, rows),
-    as reported after a load or a build."""
-    counts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, df in tables.items()
-    ]
-    out = counts[0]
-    for other in counts[1:]:
-        out = out.unionByName(other)
-    return out
+def load_audit(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """Rows written to each named table (table_name, rows), as reported after a
+    load or a build."""
+    return literal_table(spark, list(counts.items()), "table_name string, rows bigint")
 
 
 def _export_sql() -> str:
