@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from fxflows.llm import words as w
 
 SPACE = "▁"
-#: Words whose best pieces a worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose best pieces a worker remembers, also from one stage to the next.
+REMEMBERED = 500_000
+#: Bytes of text cut at once; a single longer text is handled whole.
+SLICE_BYTES = 1 << 20
 #: Scores are whole numbers of this part of a unit of log-probability.  Their sums
 #: are exact, so equal paths tie and the search goes straight through them.
 STEP = 2.0**-20
@@ -244,7 +246,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
         for batch in batches:
-            for row, part in w.slices(batch.column(1)):
+            for row, part in w.slices(batch.column(1), SLICE_BYTES):
                 ids, scores, more = encoder.encode(part, n_best)
                 there = part.is_valid()
                 null = pa.scalar(None, ids.type)
