@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxflows.config import ACCEPTED_STATUSES, ACCEPTED_ZONES, DEFAULT, FX_EXPOSED, FX_FREE, SAMPLE_CLOCK, Settings
 from fxflows.operators import marts, quality, rates, star
