@@ -15,3 +15,10 @@ def unit_interval(seed: int, key: Column) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
     head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return head.cast("double") / F.lit(4294967296.0)
+
+
+def uniform(seed: int, draw: str, key: Column) -> Column:
+    """An even draw from [0, 1) for a key, with 53 bits; draws of different names
+    are independent of each other."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), key), 11)
+    return bits.cast("double") / F.lit(float(1 << 53))

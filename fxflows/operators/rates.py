@@ -52,6 +52,26 @@ def rate_index(
     )
 
 
+def rate_volatility(latest: DataFrame, settings: Settings = DEFAULT, days: int = 30) -> DataFrame:
+    """How strongly each tracked currency fluctuates, in percent.
+
+    Each rate is compared with that of the previous quoted day, and
+    ``volatility_pct`` is the sample standard deviation of these changes over the
+    ``days`` calendar days that end on the row's own.  NULL where there is no
+    previous rate or it is 0, and with fewer than two changes.
+    """
+    by_day = Window.partitionBy("quote_currency").orderBy("rate_date")
+    recent = Window.partitionBy("quote_currency").orderBy(F.unix_date("rate_date")).rangeBetween(1 - days, 0)
+    rate = F.col("rate").cast("double")
+    changes = latest.where(F.col("quote_currency").isin(*settings.tracked_quotes)).select(
+        F.col("rate_date"), "quote_currency", ((F.try_divide(rate, F.lag(rate).over(by_day)) - 1) * 100).alias("change_pct")
+    )
+    return changes.select(
+        F.col("rate_date").alias("date_id"), "quote_currency", "change_pct",
+        F.stddev_samp("change_pct").over(recent).alias("volatility_pct"),
+    )
+
+
 def observed_rate_days(raw: DataFrame, pegged_currency: str = DEFAULT.pegged_currency) -> DataFrame:
     """Days with at least one market quote (the peg is not one), and how many
     distinct currencies were quoted that day."""
@@ -223,3 +243,17 @@ SELECT CAST(date_trunc('month', rate_date) AS DATE) AS month_start, quote_curren
        avg(CAST(rate AS DOUBLE)) AS mean_rate, count(*) AS days
 FROM latest_rates GROUP BY 1, 2
 """
+
+RATE_VOLATILITY_SQL = f"""
+WITH {staging.STAGING_CTES},
+changes AS (
+    SELECT rate_date, quote_currency,
+           (CAST(rate AS DOUBLE) / nullif(lag(CAST(rate AS DOUBLE)) OVER (PARTITION BY quote_currency ORDER BY rate_date), 0) - 1)
+               * 100 AS change_pct
+    FROM latest_rates WHERE quote_currency IN ('NGN', 'GHS', 'XOF')
+)
+SELECT a.rate_date AS date_id, a.quote_currency, a.change_pct, stddev_samp(b.change_pct) AS volatility_pct
+FROM changes a JOIN changes b
+    ON a.quote_currency = b.quote_currency AND b.rate_date BETWEEN a.rate_date - 29 AND a.rate_date
+GROUP BY ALL
+"""

@@ -7,13 +7,17 @@ replace the published table, then return a scan of it.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxflows.config import DEFAULT
-from fxflows.operators import dims, marts, rates, star
+from fxflows.operators import amounts, channel_effects, dims, forecast, marts, rates, repair, star
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
-from fxflows.sources.sinks import publish
+from fxflows.session import job_folder
+from fxflows.sources.sinks import publish, replace_table
 
 CLEAN_TRANSFERS = (
     "transfer_id string, transfer_date date, transfer_time string, "
@@ -89,6 +93,11 @@ RATE_INDEX = (
     "date_id date, quote_currency string, currency_name string, is_pegged boolean, "
     "rate decimal(18,9), index_100 double"
 )
+RATE_VOLATILITY = "date_id date, quote_currency string, change_pct double, volatility_pct double"
+ADJUSTED_CHANNEL_COSTS = "channel string, transfers bigint, extra_pct double, adjusted_extra_pct double"
+CORRIDOR_FORECAST = (
+    "source_country string, dest_country string, day date, expected_volume double, high_volume double, past_error_pct double"
+)
 FIRST_QUOTES = "quote_currency string, first_date date, first_rate decimal(18,9)"
 OBSERVED_RATE_DAYS = "rate_date date, quotes bigint"
 RATE_GAPS = "quote_currency string, missing_date date, is_weekend boolean"
@@ -262,6 +271,32 @@ def transfers_without_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rates ---------------------------------------------------------------------
 
 
+def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each tracked currency fluctuates from day to day."""
+    p = Pipeline(spark, data_dir)
+    return conform(rates.rate_volatility(p.latest_rates, p.settings), RATE_VOLATILITY)
+
+
+def adjusted_channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee rates of the channels with the corridors' differences taken out."""
+    wide = Pipeline(spark, data_dir).wide_transfers
+    return conform(channel_effects.adjusted_channel_costs(wide, spark), ADJUSTED_CHANNEL_COSTS)
+
+
+def forecast_corridor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume to expect on each corridor in the four weeks after the last full
+    day of loading.  Transfers are repaired first, so that replays don't count
+    twice, and amounts of over 100 times the median are taken for mistakes."""
+    p = Pipeline(spark, data_dir)
+    loaded = p.raw_transfers.agg(F.max(F.to_date("landed_at"))).first()[0]  # one value
+    if loaded is None:
+        return spark.createDataFrame([], CORRIDOR_FORECAST)
+    limit = (amounts.median_amount(p.raw_transfers) or 0) * 100
+    sent = forecast.daily_volume(repair.usable(repair.judged_transfers(p.raw_transfers)).where(F.col("amount") <= F.lit(limit)))
+    daily = replace_table(sent, job_folder(spark, "forecast_corridor_volume", data_dir))
+    return conform(forecast.forecast_with_past_error(daily, loaded - timedelta(days=1)), CORRIDOR_FORECAST)
+
+
 def first_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest deduplicated rate of each currency."""
     return conform(rates.first_quotes(Pipeline(spark, data_dir).latest_rates), FIRST_QUOTES)

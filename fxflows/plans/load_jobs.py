@@ -15,11 +15,16 @@ from fxflows.sources import landing
 from fxflows.sources.sinks import export_csv, read_csv_text
 from fxflows.sources.tables import newest_part, read_table, table_path
 from fxflows.streaming import transfers as transfer_stream
+from fxflows.streaming import watch_list
 
 LANDING_LOAD_AUDIT = (
     "file_name string, batch_id bigint, landed_at timestamp, lines bigint, "
     "bad_lines bigint, loaded_rows bigint, status string"
 )
+OPEN_TRANSFERS = (
+    "transfer_id string, source_country string, dest_country string, channel string, amount decimal(18,2), "
+    "pending_since timestamp, waiting_hours double"
+)
 REDELIVERED_BATCHES = "batch_id bigint, files bigint, in_raw boolean, raw_rows bigint, landed_lines bigint"
 STREAM_CORRIDOR_TOTALS = "source_country string, dest_country string, transfers bigint, volume decimal(28,2)"
 EXPORTED_TRANSFERS = (
@@ -73,6 +78,15 @@ def stream_channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(newest_part(spark, costs_dir, transfer_stream.CHANNEL_COSTS_SCHEMA), transfer_stream.CHANNEL_COSTS_SCHEMA)
 
 
+def stream_open_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers still waiting for a final status, over the raw rows as a stream."""
+    root = job_folder(spark, "stream_open_transfers", data_dir)
+    raw_path = table_path(data_dir, "raw_transfers")
+    watch_list.watch_list_stream(spark, raw_path, f"{root}/watch_list", f"{root}/checkpoints").awaitTermination()
+    raw = read_table(spark, data_dir, "raw_transfers")
+    return conform(watch_list.open_transfers(spark, f"{root}/watch_list", raw), OPEN_TRANSFERS)
+
+
 def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed batches delivered twice or already in the raw table."""
     out = landing.redelivered_batches(
