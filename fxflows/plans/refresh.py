@@ -19,7 +19,7 @@ from fxflows.operators import marts, rates, staging, star
 from fxflows.plans import build, jobs
 from fxflows.plans.pipeline import Pipeline
 from fxflows.schemas import conform
-from fxflows.session import job_folder
+from fxflows.session import job_folder, session_setting
 from fxflows.sources.sinks import EPOCH_COLUMN, publish
 from fxflows.sources.tables import folder_exists, newest_part, read_table
 from fxflows.streaming import rates as rate_stream
@@ -28,6 +28,8 @@ from fxflows.streaming import transfers as transfer_stream
 #: Namespace of the marts that are kept up to date month by month.
 NAMESPACE = "fxflows_current"
 SENT_MONTH = "sent_month"
+#: Months that one task writes at a time; the rows of a task with more are sorted.
+OPEN_MONTHS = 120
 APPLIED = "transfer_epoch bigint, rate_epoch bigint"
 REFRESHED_MONTHS = "month date, rows_before bigint, rows_after bigint, rewritten boolean"
 
@@ -60,9 +62,14 @@ class MonthlyMarts:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def _rewrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace the months that ``df`` holds and leave the others as they are."""
-        spread = df.hint("rebalance", SENT_MONTH)  # few files a month, and several tasks for a large one
-        spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SENT_MONTH).parquet(f"{self.folder}/{name}")
+        """Replace the months that ``df`` holds and leave the others as they are.
+
+        Each task writes the months it holds side by side, so storing the
+        transfers neither shuffles nor sorts them.
+        """
+        months = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SENT_MONTH)
+        with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS):
+            months.option("compression", "zstd").parquet(f"{self.folder}/{name}")
         return self.read(name)
 
     def rewrite(self, pipeline: Pipeline, months: list[date | None] | None) -> None:
@@ -71,7 +78,8 @@ class MonthlyMarts:
         fact = self._rewrite(fact.withColumn(SENT_MONTH, _month("date_id")), "fact_transfers")
         wide = star.wide_transfers(fact.where(_sent_in(SENT_MONTH, months)), self.spark, self.settings)
         wide = self._rewrite(conform(wide, star.WIDE_COLUMNS).withColumn(SENT_MONTH, _month("date_id")), "wide_transfers")
-        self._rewrite(marts.transfer_rollup(wide.where(_sent_in(SENT_MONTH, months)), [*marts.MART_KEYS, SENT_MONTH]), "rollup")
+        rollup = marts.transfer_rollup(wide.where(_sent_in(SENT_MONTH, months)), [*marts.MART_KEYS, SENT_MONTH])
+        self._rewrite(rollup.hint("rebalance", SENT_MONTH), "rollup")  # small, so few files a month
 
     def rows(self) -> dict[date | None, int]:
         """Transfers stored for each month."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,20 @@ def build_session(
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a setting of the session for a while, then put the old one back."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints and job-written tables.
 

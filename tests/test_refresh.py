@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fxflows.config import DEFAULT
 from fxflows.plans import build, refresh
 from fxflows.plans.pipeline import Pipeline
 from fxflows.sources.tables import read_table, table_path
@@ -69,6 +70,18 @@ def test_marts_equal_those_of_a_full_rebuild(spark, runs):
         assert current.exceptAll(rebuilt[name]).isEmpty() and rebuilt[name].exceptAll(current).isEmpty(), name
 
 
+def test_a_month_is_stored_by_the_tasks_that_hold_it(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    month = F.add_months(F.lit("2024-01-01"), (F.col("id") % 30).cast("int"))
+    rows = spark.range(0, 900, 1, 3).select("id", F.spark_partition_id().alias("task"), month.alias("sent_month"))
+    stored = refresh.MonthlyMarts(spark, f"{scratch}/side_by_side", DEFAULT)._rewrite(rows, "numbers")
+    writer = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
+    assert sorted(tuple(r) for r in stored.select("task", writer).distinct().collect()) == [(0, 0), (1, 1), (2, 2)]
+    assert stored.count() == 900 and stored.select("sent_month").distinct().count() == 30
+    assert spark.conf.get(setting, None) == before
+
+
 def test_rates_change_only_months_with_transfers_at_them(spark):
     def table(rows, ddl):
         return spark.createDataFrame(rows, ddl).withColumn("rate_date", F.to_date("rate_date"))
