@@ -221,6 +221,16 @@ def test_csv_export_round_trip(spark, scratch):
     assert header == ",".join(EXPORTED_TRANSFERS_COLUMNS)
 
 
+def test_a_long_csv_export_is_read_by_several_tasks(spark, scratch):
+    from fxflows.sources.sinks import CSV_FILE_ROWS, export_csv, read_csv_text
+
+    target, rows = f"{scratch}/long_csv", 2 * CSV_FILE_ROWS + 1
+    export_csv(spark.range(0, rows, 1, 1).selectExpr("cast(id as string) id", "repeat('x', 20) text"), target)
+    back = read_csv_text(spark, target, "id string, text string")
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == rows
+
+
 EXPORTED_TRANSFERS_COLUMNS = [
     "transfer_id", "transfer_date", "transfer_time", "source_country", "dest_country",
     "source_currency", "dest_currency", "channel", "amount", "fee", "status",
